@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.names import parse_page_file_name, stage_name
-from gridledger.operators import documents, lineage, monthly
+from gridledger.operators import (analytics, approx, documents, fact_quality, gaps, lineage,
+                                  monthly, selection)
 from gridledger.operators.facts import fact_columns
 from gridledger.plans import inputs
 from gridledger.schemas import FACT_COLUMNS
@@ -56,3 +57,111 @@ def stage_file_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parse_page_file_name(stage_name(F.col("path")))
     return st.select("path", parsed["run_ts"].alias("run_ts"), parsed["page"].alias("page"),
                      parsed["conforming"].alias("conforming"))
+
+
+# --- selections --------------------------------------------------------------
+
+def generation_in_period(spark: SparkSession, tables_dir: str, start="2024-01-01",
+                         end="2024-03-31") -> DataFrame:
+    """Facts of a date range, both ends inclusive."""
+    return selection.filter_period(inputs.facts(spark, tables_dir), start, end)
+
+
+def generation_for_respondents(spark: SparkSession, tables_dir: str,
+                               respondents=("XNOR",)) -> DataFrame:
+    """Facts whose respondent is one of the listed codes."""
+    return selection.filter_facets(inputs.facts(spark, tables_dir),
+                                   {"respondent_code": list(respondents)})
+
+
+def series_page_slice(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """One page of a daily series request in the feed's fixed order."""
+    return selection.series_page(inputs.facts(spark, tables_dir), **params)
+
+
+# --- fact quality --------------------------------------------------------------
+
+def name_variants_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_quality.name_variants(inputs.facts(spark, tables_dir))
+
+
+def timezone_double_reporting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_quality.timezone_double_reporting(inputs.facts(spark, tables_dir))
+
+
+def repeated_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_quality.repeated_fact_rows(inputs.facts(spark, tables_dir))
+
+
+def anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_quality.anomaly_days(inputs.facts(spark, tables_dir))
+
+
+# --- analytics -----------------------------------------------------------------
+
+def daily_totals_by_respondent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.daily_totals_by_respondent(inputs.facts(spark, tables_dir))
+
+
+def fuel_mix_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.fuel_mix_share(inputs.facts(spark, tables_dir))
+
+
+def monthly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_change(inputs.facts(spark, tables_dir))
+
+
+def rolling_7day_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.rolling_7day_average(inputs.facts(spark, tables_dir))
+
+
+def year_to_date_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.year_to_date_cumulative(inputs.facts(spark, tables_dir))
+
+
+def peak_day_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.peak_day_per_month(inputs.facts(spark, tables_dir))
+
+
+def top_respondents_per_fuel_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_respondents_per_fuel_year(inputs.facts(spark, tables_dir))
+
+
+def dominant_fuel_per_respondent_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.dominant_fuel_per_respondent_month(inputs.facts(spark, tables_dir))
+
+
+def respondent_share_of_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.respondent_share_of_all(inputs.facts(spark, tables_dir))
+
+
+def annual_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.annual_rollup(inputs.facts(spark, tables_dir))
+
+
+def series_freshness(spark: SparkSession, tables_dir: str, as_of="2024-06-30") -> DataFrame:
+    return analytics.series_freshness(inputs.facts(spark, tables_dir), as_of)
+
+
+def respondent_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.respondent_directory(inputs.facts(spark, tables_dir))
+
+
+def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gaps.series_gaps(inputs.facts(spark, tables_dir))
+
+
+def missing_respondent_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gaps.missing_respondent_days(inputs.facts(spark, tables_dir))
+
+
+def gap_filled_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gaps.gap_filled_daily_series(inputs.facts(spark, tables_dir))
+
+
+def approx_distinct_series_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_series_per_month(inputs.facts(spark, tables_dir))
+
+
+def approx_daily_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_quantiles(inputs.facts(spark, tables_dir))
