@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.names import parse_page_file_name, stage_name
-from gridledger.operators import (analytics, approx, documents, fact_quality, gaps, lineage,
+from gridledger.operators import (analytics, approx, documents, extractions, fact_quality, fetch_log,
+                                  gaps, lineage, stage_audit,
                                   monthly, selection)
 from gridledger.operators.facts import fact_columns
 from gridledger.plans import inputs
@@ -165,3 +166,105 @@ def approx_distinct_series_per_month(spark: SparkSession, tables_dir: str) -> Da
 
 def approx_daily_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_daily_quantiles(inputs.facts(spark, tables_dir))
+
+
+# --- stage audits ----------------------------------------------------------------
+
+def validate_stage_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_audit.validate_stage_files(inputs.stage(spark, tables_dir))
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_audit.schema_drift(inputs.stage(spark, tables_dir))
+
+
+def value_encoding_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_audit.value_encoding_profile(inputs.stage(spark, tables_dir))
+
+
+def pending_stage_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_audit.pending_stage_files(inputs.stage(spark, tables_dir),
+                                           inputs.raw(spark, tables_dir))
+
+
+def rewritten_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_audit.rewritten_after_load(inputs.stage(spark, tables_dir),
+                                            inputs.raw(spark, tables_dir))
+
+
+def orphan_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_audit.orphan_raw_files(inputs.stage(spark, tables_dir),
+                                        inputs.raw(spark, tables_dir))
+
+
+def repeated_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_audit.repeated_loads(inputs.raw(spark, tables_dir))
+
+
+def load_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_audit.load_progress(inputs.stage(spark, tables_dir))
+
+
+def run_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_audit.run_completeness(inputs.stage(spark, tables_dir))
+
+
+def unlogged_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stage_audit.unlogged_runs(inputs.stage(spark, tables_dir),
+                                     inputs.requests(spark, tables_dir))
+
+
+# --- fetch log ---------------------------------------------------------------------
+
+def plan_page_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fetch_log.plan_page_offsets(inputs.requests(spark, tables_dir))
+
+
+def page_fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fetch_log.page_fetch_outcomes(inputs.attempts(spark, tables_dir))
+
+
+def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fetch_log.request_outcomes(inputs.requests(spark, tables_dir),
+                                      inputs.attempts(spark, tables_dir))
+
+
+def landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fetch_log.landing_reconciliation(
+        inputs.requests(spark, tables_dir), inputs.attempts(spark, tables_dir),
+        inputs.stage(spark, tables_dir), inputs.raw(spark, tables_dir))
+
+
+def retry_wait_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fetch_log.retry_wait_audit(inputs.attempts(spark, tables_dir))
+
+
+def failure_summary_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fetch_log.failure_summary_by_day(inputs.attempts(spark, tables_dir))
+
+
+def prior_day_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fetch_log.prior_day_check(inputs.requests(spark, tables_dir))
+
+
+# --- extractions -------------------------------------------------------------------
+
+def _lineage(spark, tables_dir):
+    return lineage.record_lineage(inputs.stage(spark, tables_dir))
+
+
+def duplicate_extraction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extractions.duplicate_extractions(_lineage(spark, tables_dir))
+
+
+def late_arriving_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extractions.late_arriving_records(_lineage(spark, tables_dir))
+
+
+def value_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extractions.value_revisions(_lineage(spark, tables_dir))
+
+
+def request_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extractions.request_coverage(inputs.requests(spark, tables_dir),
+                                        _lineage(spark, tables_dir))
