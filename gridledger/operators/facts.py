@@ -55,3 +55,21 @@ def raw_to_facts(raw: DataFrame, json_col: str = "json_data") -> DataFrame:
     """
     docs = raw.select(F.parse_json(F.col(json_col)).alias("doc"))
     return project_facts(flatten_records(docs))
+
+
+# DuckDB statement of the facts of every raw row (raw table named raw_docs).
+RAW_FACTS_SQL = """
+WITH d AS (SELECT CAST(json_data AS JSON) AS j FROM raw_docs),
+r AS (SELECT unnest(CAST(j->'$.response.data' AS JSON[])) AS rec
+      FROM d WHERE json_type(j->'$.response.data') = 'ARRAY')
+SELECT CAST(rec->>'$.period' AS DATE) AS period,
+       rec->>'$.fueltype' AS fuel_type_code,
+       rec->>'$."type-name"' AS fuel_type_name,
+       rec->>'$.respondent' AS respondent_code,
+       rec->>'$."respondent-name"' AS respondent_name,
+       rec->>'$.timezone' AS timezone,
+       rec->>'$."timezone-description"' AS timezone_description,
+       CAST(round(CAST(trim(rec->>'$.value') AS DOUBLE)) AS BIGINT) AS amount_generated,
+       rec->>'$."value-units"' AS units
+FROM r
+"""

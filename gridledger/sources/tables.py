@@ -63,7 +63,7 @@ def append_batch(df: DataFrame, path: str, batch_id: str,
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType,
                  partition_types: dict[str, T.DataType] | None = None,
-                 keep_batch: bool = False) -> DataFrame:
+                 keep_batch: bool = False, keep_partitions: bool = False) -> DataFrame:
     """Read an append-only batch table; an absent table reads as empty."""
     partition_types = {**(partition_types or {}), BATCH_COLUMN: T.StringType()}
     full = _with_partitions(schema, partition_types)
@@ -71,6 +71,8 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType,
         df = spark.createDataFrame([], full)
     else:
         df = spark.read.schema(full).parquet(path)
+    if keep_partitions:
+        return df
     cols = schema.fieldNames() + ([BATCH_COLUMN] if keep_batch else [])
     return df.select(*cols)
 
