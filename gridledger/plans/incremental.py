@@ -17,8 +17,12 @@ from gridledger.operators.monthly import monthly_generation
 from gridledger.plans import inputs
 from gridledger.schemas import FACT_COLUMNS, FACT_SCHEMA, MONTHLY_KEYS, RAW_SCHEMA
 from gridledger.session import fresh_dir, table_path
-from gridledger.sources.tables import read_batches
+from gridledger.schemas import FETCH_ATTEMPT_SCHEMA
+from gridledger.sources.stage import stream_stage_table
+from gridledger.sources.tables import read_batches, stream_parquet
+from gridledger.streaming import monitors, upsert
 from gridledger.streaming import pipeline as P
+from gridledger.streaming.common import stream_tables
 
 
 _MONTHLY_OF = """
@@ -132,3 +136,45 @@ def monthly_refresh_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.where(differs).select(
         *[F.when(in_before, F.col(k)).otherwise(F.col(f"_a_{k}")).alias(k) for k in MONTHLY_KEYS],
         "before_amount", "after_amount", (~in_before).alias("is_new"))
+
+
+# --- streaming monitors and the deduplicated series-day table ----------------------
+
+def streaming_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running monthly totals over the raw table read as a stream."""
+    work = fresh_dir(spark, "monthly-stream")
+    raw = stream_tables(spark, [table_path(tables_dir, inputs.RAW)], [], RAW_SCHEMA)
+    monitors.stream_monthly_totals(spark, raw, f"{work}/totals", f"{work}/checkpoint")
+    return monitors.monthly_totals(spark, f"{work}/totals")
+
+
+def file_arrival_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly arrival metrics of staged files, from the stage read as a stream."""
+    work = fresh_dir(spark, "arrivals")
+    stage = stream_stage_table(spark, table_path(tables_dir, inputs.STAGE))
+    monitors.stream_file_arrivals(spark, stage, f"{work}/hourly", f"{work}/checkpoint")
+    return monitors.file_arrivals(spark, f"{work}/hourly")
+
+
+def fetch_attempt_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts per ten-minute window and status class, from the attempt log as a stream."""
+    work = fresh_dir(spark, "attempts")
+    attempts = stream_parquet(spark, table_path(tables_dir, inputs.ATTEMPTS), FETCH_ATTEMPT_SCHEMA)
+    monitors.stream_attempt_monitor(spark, attempts, f"{work}/windows", f"{work}/checkpoint")
+    return monitors.attempt_monitor(spark, f"{work}/windows")
+
+
+def latest_extraction_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every staged record merged into a fresh deduplicated series-day table."""
+    work = fresh_dir(spark, "latest")
+    upsert.upsert_stage(spark, inputs.stage(spark, tables_dir), f"{work}/latest",
+                        f"{work}/staging")
+    return upsert.read_latest(spark, f"{work}/latest")
+
+
+def streaming_latest_value_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deduplicated series-day table kept current from the stage as a stream."""
+    work = fresh_dir(spark, "latest-stream")
+    stage = stream_stage_table(spark, table_path(tables_dir, inputs.STAGE))
+    upsert.stream_upsert(spark, stage, f"{work}/latest", work)
+    return upsert.read_latest(spark, f"{work}/latest")
