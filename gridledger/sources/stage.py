@@ -9,11 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridledger.schemas import STAGE_SCHEMA
 from gridledger.sources.tables import read_parquet, stream_parquet
 
 
+# Columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType())])
+
+
 def decoded_path(path_col: str = "path"):
     """File URIs are URL-encoded; decode them, keeping a literal '+'."""
     return F.url_decode(F.replace(F.col(path_col), F.lit("+"), F.lit("%2B")))
@@ -31,8 +38,8 @@ def read_stage_folder(spark: SparkSession, stage_dir: str, glob: str = "*.json")
 def stream_stage_folder(spark: SparkSession, stage_dir: str, glob: str = "*.json",
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """New files of a stage folder as a stream; no cut-off on file age."""
-    reader = (spark.readStream.format("binaryFile").option("pathGlobFilter", glob)
-              .option("maxFileAge", "36500d"))
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("pathGlobFilter", glob).option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(stage_dir)
