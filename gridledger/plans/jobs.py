@@ -17,6 +17,7 @@ from gridledger.operators import (analytics, approx, documents, extractions, fac
 from gridledger.operators.facts import fact_columns
 from gridledger.plans import inputs
 from gridledger.schemas import FACT_COLUMNS
+from gridledger.session import fresh_dir
 from gridledger.sources.stage import list_stage
 
 
@@ -268,3 +269,16 @@ def value_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extractions.request_coverage(inputs.requests(spark, tables_dir),
                                         _lineage(spark, tables_dir))
+
+
+def validate_records(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Every staged record breaking the record contract, one row per issue.
+
+    The issue rows are written to a quarantine table (a fresh folder under the
+    shared folder unless ``quarantine`` is given) and returned read back;
+    validation only flags records, the facts keep them.
+    """
+    target = quarantine or fresh_dir(spark, "quarantine")
+    issues = stage_audit.validate_records(inputs.stage(spark, tables_dir))
+    issues.write.mode("append").parquet(target)
+    return spark.read.schema(issues.schema).parquet(target)
