@@ -39,7 +39,8 @@ def as_date(v: Column, key: str) -> Column:
     """A ``yyyy-MM-dd`` key as a date.  Any other shape or an impossible date
     fails the query; JSON null or a missing key gives NULL."""
     text = as_string(v, key)
-    parsed = F.try_to_date(text, "yyyy-MM-dd")
+    # The shape check makes the fast string-to-date cast exactly yyyy-MM-dd.
+    parsed = text.try_cast("date")
     return (F.when(text.isNull(), F.lit(None).cast("date"))
             .when(text.rlike(_DATE_SHAPE) & parsed.isNotNull(), parsed)
             .otherwise(F.raise_error(F.concat(F.lit(f"invalid {key}: "), text))))

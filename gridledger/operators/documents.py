@@ -78,22 +78,30 @@ def frame_files(stage: DataFrame, content: str = "content") -> DataFrame:
     return framed.withColumn("documents", elements).withColumn("shape", shape)
 
 
-def stage_documents(stage: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def stage_documents(stage: DataFrame, keep: tuple[str, ...] = (), with_text: bool = False) -> DataFrame:
     """One row per document of every staged file.
 
     Columns: ``file_name`` (path without its folder), ``doc_index`` (from 0 in
     text order, array elements in array order), ``doc`` (variant), plus any
-    ``keep`` columns of the stage.
+    ``keep`` columns of the stage.  With ``with_text``, ``json_data`` holds the
+    document's JSON text: the file's own text when the file is one object (no
+    re-serialisation), else the element serialised from its parsed value.
     """
     framed = frame_files(stage.withColumn("file_name", stage_name(F.col("path"))))
+    if with_text:
+        texts = (F.when(F.col("shape") == "object", F.array(F.col("content")))
+                 .otherwise(F.transform("documents", lambda d: F.to_json(d))))
+        items = F.zip_with("documents", texts,
+                           lambda d, t: F.struct(d.alias("doc"), t.alias("json_data")))
+    else:
+        items = F.transform("documents", lambda d: F.struct(d.alias("doc")))
     # The outer form plus a filter keeps the optimizer from inferring a
     # non-empty-array filter and pushing it (with the whole parse) below.
-    return (framed.select("file_name", *keep,
-                          F.posexplode_outer("documents").alias("doc_index", "doc"))
-            .where(F.col("doc_index").isNotNull()))
+    exploded = (framed.select("file_name", *keep, F.posexplode_outer(items).alias("doc_index", "_d"))
+                .where(F.col("doc_index").isNotNull()))
+    return exploded.select("file_name", *keep, "doc_index", "_d.*")
 
 
 def documents_as_text(docs: DataFrame) -> DataFrame:
     """``read_stage_documents`` columns: file_name, doc_index, json_data."""
-    return docs.select("file_name", F.col("doc_index").cast("int"),
-                       F.to_json("doc").alias("json_data"))
+    return docs.select("file_name", F.col("doc_index").cast("int"), "json_data")

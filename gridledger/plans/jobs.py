@@ -23,7 +23,8 @@ from gridledger.sources.stage import list_stage
 
 def read_stage_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every staged file as untyped documents with file name and position."""
-    return documents.documents_as_text(documents.stage_documents(inputs.stage(spark, tables_dir)))
+    return documents.documents_as_text(
+        documents.stage_documents(inputs.stage(spark, tables_dir), with_text=True))
 
 
 def record_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:

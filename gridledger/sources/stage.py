@@ -48,9 +48,20 @@ def stream_stage_folder(spark: SparkSession, stage_dir: str, glob: str = "*.json
                         F.decode("content", "UTF-8").alias("content"))
 
 
+def balance(df: DataFrame) -> DataFrame:
+    """Spread a stage scan over the cluster when it yields fewer partitions
+    than there are cores (a small table of few row groups).  Parsing is the
+    expensive step, so a round-robin shuffle of the text pays for itself; a
+    large stage already scans in many partitions and is left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_stage_table(spark: SparkSession, path: str) -> DataFrame:
     """A stage kept as a Parquet table of (path, modified_at, content)."""
-    return read_parquet(spark, path, STAGE_SCHEMA)
+    return balance(read_parquet(spark, path, STAGE_SCHEMA))
 
 
 def stream_stage_table(spark: SparkSession, path: str) -> DataFrame:

@@ -153,8 +153,7 @@ def new_stage_rows(spark: SparkSession, files: DataFrame, t: PipelineTables,
         loaded = loaded.unionByName(read_parquet(spark, p, RAW_SCHEMA).select("file_name"))
     seen = loaded.join(batch_names, "file_name", "left_semi").distinct()
     fresh = named.join(seen, "file_name", "left_anti")
-    docs = stage_documents(fresh)
-    return docs.select(F.to_json("doc").alias("json_data"), "file_name")
+    return stage_documents(fresh, with_text=True).select("json_data", "file_name")
 
 
 def ingest_new_files(spark: SparkSession, t: PipelineTables) -> RunStats:
