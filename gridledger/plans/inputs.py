@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridledger.schemas import (FACT_SCHEMA, FETCH_ATTEMPT_SCHEMA, FETCH_REQUEST_SCHEMA,
                                 RAW_SCHEMA, STAGE_SCHEMA)
 from gridledger.session import table_path
+from gridledger.sources.stage import read_stage_table
 from gridledger.sources.tables import read_parquet
 
 STAGE = "landed_pages"
@@ -25,7 +26,8 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stage(spark, tables_dir):
-    return read(spark, tables_dir, STAGE)
+    """The stage table, spread over the cores when it scans in few partitions."""
+    return read_stage_table(spark, table_path(tables_dir, STAGE))
 
 
 def raw(spark, tables_dir):
