@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridledger.functions.names import parse_page_file_name, stage_name
 from gridledger.operators import (analytics, approx, documents, extractions, fact_quality, fetch_log,
                                   gaps, lineage, stage_audit,
-                                  monthly, selection)
+                                  models, monthly, selection)
 from gridledger.operators.facts import fact_columns
 from gridledger.plans import inputs
 from gridledger.schemas import FACT_COLUMNS
@@ -283,3 +283,15 @@ def validate_records(spark: SparkSession, tables_dir: str, quarantine: str | Non
     issues = stage_audit.validate_records(inputs.stage(spark, tables_dir))
     issues.write.mode("append").parquet(target)
     return spark.read.schema(issues.schema).parquet(target)
+
+
+# --- models ------------------------------------------------------------------------
+
+def fuel_mix_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Respondent-years grouped by fuel-mix shares (k-means)."""
+    return models.fuel_mix_clusters(inputs.facts(spark, tables_dir), k=k)
+
+
+def next_day_generation_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day generation forecast per respondent, fuel and time zone."""
+    return models.next_day_forecast(inputs.facts(spark, tables_dir))
