@@ -8,9 +8,6 @@ them twice, and batch appends and streaming appends can share one table.
 
 from __future__ import annotations
 
-import hashlib
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +15,9 @@ from pyspark.sql import types as T
 from gridledger.sources import fs
 
 BATCH_COLUMN = "batch_id"
+# Folder of a batch table's commit log; the leading underscore hides it from
+# readers of the table itself.
+COMMITS = "_commits"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -59,6 +59,11 @@ def append_batch(df: DataFrame, path: str, batch_id: str,
     out = out.withColumn(BATCH_COLUMN, F.lit(batch_id))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by.keys(), BATCH_COLUMN).parquet(path))
+    # The commit log gets the batch id only once its rows are in place.
+    spark = df.sparkSession
+    (spark.createDataFrame([(batch_id, 1)], f"{BATCH_COLUMN} string, committed int").coalesce(1)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH_COLUMN).parquet(f"{path}/{COMMITS}"))
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType,
@@ -78,13 +83,17 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def batch_fingerprint(spark: SparkSession, path: str) -> str:
-    """Digest of the set of batches a table holds (from the file listing)."""
-    if not fs.exists(spark, path):
-        return hashlib.sha256(b"").hexdigest()
-    listed = spark.read.schema(T.StructType([T.StructField(BATCH_COLUMN, T.StringType())])) \
-        .parquet(path).inputFiles()
-    batches = sorted({m.group(1) for p in listed if (m := re.search(rf"{BATCH_COLUMN}=([^/]+)", p))})
-    return hashlib.sha256("\n".join(batches).encode()).hexdigest()
+    """Digest of the set of batches a table holds, from its commit log.
+
+    The log holds one row per committed batch, so the digest is one small
+    aggregate (count and an order-free hash sum) whatever the table's size.
+    """
+    log = f"{path}/{COMMITS}"
+    if not fs.exists(spark, log):
+        return "0:0"
+    row = (spark.read.schema(f"committed int, {BATCH_COLUMN} string").parquet(log)
+           .agg(F.count(F.lit(1)), F.sum(F.xxhash64(BATCH_COLUMN).cast("decimal(38,0)"))).first())
+    return f"{row[0]}:{row[1]}"
 
 
 def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
