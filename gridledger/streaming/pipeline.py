@@ -29,7 +29,7 @@ from gridledger.operators.facts import raw_to_facts
 from gridledger.operators.monthly import monthly_generation, rebuild_monthly
 from gridledger.schemas import FACT_COLUMNS, FACT_SCHEMA, MONTHLY_COLUMNS, MONTHLY_SCHEMA, RAW_SCHEMA
 from gridledger.sources import fs
-from gridledger.sources.stage import stream_stage_folder, stream_stage_table
+from gridledger.sources.stage import balance, stream_stage_folder, stream_stage_table
 from gridledger.sources.tables import (BATCH_COLUMN, append_batch, batch_fingerprint,
                                        read_batches, read_marker, read_parquet,
                                        replace_partitions, replace_table, write_marker)
@@ -163,7 +163,7 @@ def ingest_new_files(spark: SparkSession, t: PipelineTables) -> RunStats:
 
     def load(batch: DataFrame, epoch_id: int) -> None:
         tag = batch_tag(spark, checkpoint, epoch_id)
-        rows = new_stage_rows(spark, batch, t, exclude_batch=tag)
+        rows = new_stage_rows(spark, balance(batch), t, exclude_batch=tag)
         append_batch(rows.withColumn("loaded_at", F.current_timestamp()), t.raw, tag)
         stats.batches += 1
         stats.tags.append(tag)
@@ -180,15 +180,15 @@ def consume_new_rows(spark: SparkSession, t: PipelineTables) -> RunStats:
     stats = RunStats()
     checkpoint = t.consume_checkpoint
     raw = stream_tables(spark, t.raw_history, [t.raw], RAW_SCHEMA, t.max_files_per_trigger)
-    facts = raw_to_facts(raw)
 
     def append(batch: DataFrame, epoch_id: int) -> None:
         tag = batch_tag(spark, checkpoint, epoch_id)
-        append_batch(batch, t.facts, tag, {"month": month_of(F.col("period"))})
+        facts = raw_to_facts(balance(batch))
+        append_batch(facts, t.facts, tag, {"month": month_of(F.col("period"))})
         stats.batches += 1
         stats.tags.append(tag)
 
-    writer = facts.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    writer = raw.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     return run_to_end(writer, stats)
 
 

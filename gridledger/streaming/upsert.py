@@ -18,6 +18,7 @@ from gridledger.functions.dates import month_of
 from gridledger.operators.extractions import UPSERT_COLUMNS, UPSERT_STATE_COLUMNS, latest_values
 from gridledger.operators.lineage import record_lineage
 from gridledger.sources import fs
+from gridledger.sources.stage import balance
 from gridledger.sources.tables import replace_partitions
 from gridledger.streaming.common import RunStats, batch_tag, run_to_end
 
@@ -55,17 +56,27 @@ def upsert_records(spark: SparkSession, records: DataFrame, table: str, staging:
                    tag: str) -> int:
     """Merge typed records (record_lineage columns) into the table; returns the
     number of months replaced.  Records of non-conforming files (no run_ts)
-    or with an incomplete key are left out."""
-    incoming = latest_values(records)
+    or with an incomplete key are left out.
+
+    The batch's winners are staged once (so the records are parsed once), the
+    touched months are read from them, and the merged months are staged whole
+    before they replace the table's months.
+    """
+    winners = f"{staging}/{tag}/incoming"
+    merged_path = f"{staging}/{tag}/merged"
+    state = UPSERT_SCHEMA[:-1]
+    if not fs.exists(spark, f"{winners}/_SUCCESS"):
+        latest_values(records).select(*UPSERT_STATE_COLUMNS).write.mode("overwrite").parquet(winners)
+    incoming = spark.read.schema(T.StructType(state)).parquet(winners)
     months = [r[0] for r in incoming.select(month_of(F.col("period"))).distinct().collect()]
     if not months:
         return 0
-    staged = f"{staging}/{tag}"
-    if not fs.exists(spark, f"{staged}/_SUCCESS"):
+    if not fs.exists(spark, f"{merged_path}/_SUCCESS"):
         current = read_latest(spark, table, months, state=True)
-        merged = latest_values(current.unionByName(incoming.select(*UPSERT_STATE_COLUMNS)))
-        merged.withColumn("month", month_of(F.col("period"))).write.mode("overwrite").parquet(staged)
-    replace_partitions(spark.read.schema(UPSERT_SCHEMA).parquet(staged), table, ("month",))
+        merged = latest_values(current.unionByName(incoming))
+        merged.withColumn("month", month_of(F.col("period"))).write.mode("overwrite") \
+            .parquet(merged_path)
+    replace_partitions(spark.read.schema(UPSERT_SCHEMA).parquet(merged_path), table, ("month",))
     return len(months)
 
 
@@ -83,7 +94,7 @@ def stream_upsert(spark: SparkSession, stage_stream: DataFrame, table: str, work
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         tag = batch_tag(spark, checkpoint, epoch_id)
-        upsert_stage(spark, batch, table, f"{work}/staging", tag)
+        upsert_stage(spark, balance(batch), table, f"{work}/staging", tag)
         stats.batches += 1
         stats.tags.append(tag)
 
