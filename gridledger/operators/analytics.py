@@ -98,22 +98,21 @@ LEFT JOIN m y ON y.respondent_code = c.respondent_code AND y.fuel_type_code = c.
 def monthly_change(facts: DataFrame) -> DataFrame:
     """Month-over-month and year-over-year change per respondent and fuel.
 
-    The earlier months are found by equi-joins of the monthly sums with
-    themselves shifted by one and twelve months; the monthly table is one row
-    per series-month, so these joins are small next to the fact scan.
+    One aggregate gives the monthly sums; a range window over a month index
+    picks the value exactly one and twelve months earlier (NULL when that
+    month is absent), so the facts are scanned once and each window
+    partition holds one row per month of a series.
     """
-    m = monthly_by_fuel(facts)
-    prev = m.select(*CODES, F.add_months("month", 1).alias("month"),
-                    F.col("amount_generated").alias("prev_month_amount"))
-    year = m.select(*CODES, F.add_months("month", 12).alias("month"),
-                    F.col("amount_generated").alias("prev_year_amount"))
-    out = m.join(prev, [*CODES, "month"], "left").join(year, [*CODES, "month"], "left")
+    m = monthly_by_fuel(facts).withColumn(
+        "_idx", F.year("month") * 12 + F.month("month"))
+    w = Window.partitionBy(*CODES).orderBy("_idx")
+    out = m.select(
+        "month", *CODES, "amount_generated",
+        F.first("amount_generated").over(w.rangeBetween(-1, -1)).alias("prev_month_amount"),
+        F.first("amount_generated").over(w.rangeBetween(-12, -12)).alias("prev_year_amount"))
     return out.select(
-        "month", *CODES, "amount_generated", "prev_month_amount", "prev_year_amount",
-        _share(F.col("amount_generated"), F.col("prev_month_amount")).alias("_m"),
-        _share(F.col("amount_generated"), F.col("prev_year_amount")).alias("_y"),
-    ).withColumn("mom_ratio", F.col("_m") - 1).withColumn("yoy_ratio", F.col("_y") - 1) \
-        .drop("_m", "_y")
+        "*", (_share(F.col("amount_generated"), F.col("prev_month_amount")) - 1).alias("mom_ratio"),
+        (_share(F.col("amount_generated"), F.col("prev_year_amount")) - 1).alias("yoy_ratio"))
 
 
 ROLLING_7DAY_SQL = f"""
