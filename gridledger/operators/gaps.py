@@ -78,10 +78,11 @@ def missing_respondent_days(facts: DataFrame) -> DataFrame:
                        F.col("gap_end").alias("end_day"), "days")
 
 
-def _round_half_away(num, den):
-    """``num / den`` rounded half away from zero, exactly (decimal integer division)."""
-    q = F.expr("(2 * abs(_num) + _den) div (2 * _den)")
-    return F.signum(num).cast("decimal(38,0)") * q
+def _round_half_away(num: str, den: str):
+    """Column ``num`` divided by column ``den`` (positive), rounded half away
+    from zero, computed exactly with integer division on decimals."""
+    q = F.expr(f"(2 * abs({num}) + {den}) div (2 * {den})")
+    return F.signum(F.col(num)).cast("decimal(38,0)") * q
 
 
 def gap_filled_daily_series(facts: DataFrame) -> DataFrame:
@@ -100,6 +101,6 @@ def gap_filled_daily_series(facts: DataFrame) -> DataFrame:
     num = v * F.col("_span") + (F.col("_next_value").cast("decimal(38,0)") - v) * F.col("k")
     filled = steps.withColumn("_num", num).withColumn("_den", F.col("_span").cast("decimal(38,0)"))
     value = F.when(F.col("k") == 0, F.col("v")).otherwise(
-        _round_half_away(F.col("_num"), F.col("_den")).cast("bigint"))
+        _round_half_away("_num", "_den").cast("bigint"))
     return filled.select(*SERIES, F.date_add("period", F.col("k")).alias("period"),
                          value.alias("amount_generated"), (F.col("k") > 0).alias("filled"))

@@ -72,7 +72,10 @@ def _features(days: DataFrame) -> DataFrame:
     """Lag features of each series-day from its own past (present days only)."""
     d = days.withColumn("_day", F.unix_date("period"))
     w = Window.partitionBy(*SERIES).orderBy("_day")
-    back = lambda a, b: w.rangeBetween(-a, -b)
+
+    def back(a: int, b: int):
+        return w.rangeBetween(-a, -b)
+
     return d.select(
         *SERIES, "period", "_day", "y",
         F.lag("y").over(w).alias("last"),

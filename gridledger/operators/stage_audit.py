@@ -115,7 +115,7 @@ def stage_record_rows(stage: DataFrame) -> DataFrame:
 
 
 def validate_records(stage: DataFrame) -> DataFrame:
-    """One row per (record, issue) of every staged record breaking the record contract."""
+    """One row per (record, issue) of every staged record breaking the record rules."""
     recs = stage_record_rows(stage)
     issues = recs.select("file_name", F.col("doc_index").cast("int"),
                          F.col("record_index").cast("int"),

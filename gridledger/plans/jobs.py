@@ -273,7 +273,7 @@ def request_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_records(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Every staged record breaking the record contract, one row per issue.
+    """Every staged record breaking the record rules, one row per issue.
 
     The issue rows are written to a quarantine table (a fresh folder under the
     shared folder unless ``quarantine`` is given) and returned read back;
