@@ -54,6 +54,15 @@ def _as_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
+def strip_outer_array(df: DataFrame, col: str = "json_data") -> DataFrame:
+    """One row per element when a variant document is a JSON array, the row
+    itself otherwise; an empty array gives no row."""
+    elements = F.coalesce(_as_array(F.col(col)), F.array(F.col(col)))
+    others = [c for c in df.columns if c != col]
+    out = df.select(*others, F.explode_outer(elements).alias(col))
+    return out.where(F.col(col).isNotNull())
+
+
 def frame_files(stage: DataFrame, content: str = "content") -> DataFrame:
     """Add per-file framing columns to a stage DataFrame.
 

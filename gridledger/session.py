@@ -41,12 +41,19 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
-        return configured.rstrip("/")
+        return local_path(configured.rstrip("/"))
     if not sc.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="gridledger-")
     sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().rstrip("/")
+    return local_path(sc.getCheckpointDir().rstrip("/"))
+
+
+def local_path(path: str) -> str:
+    """``file:/x`` and ``file:///x`` URIs as plain local paths; others unchanged."""
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    return path
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

@@ -59,6 +59,26 @@ def balance(df: DataFrame) -> DataFrame:
     return df
 
 
+def with_file_name(df: DataFrame) -> DataFrame:
+    """Attach each row's source file name (decoded; a literal '+' is kept)."""
+    name = F.col("_metadata.file_name")
+    return df.withColumn("file_name", F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
+
+
+def read_stage_json_lines(spark: SparkSession, stage_dir: str, glob: str = "*.json") -> DataFrame:
+    """Line mode: each line of each staged file is one JSON document.
+
+    Spark's JSON reader keeps every document as one variant (``json_data``)
+    with its file name.  Use it only for files written one document per
+    line: it splits pretty-printed documents, and it does not strip an outer
+    array (see ``strip_outer_array``).  Whole-file framing is
+    ``read_stage_folder`` plus the document operators.
+    """
+    docs = (spark.read.option("singleVariantColumn", "json_data")
+            .option("pathGlobFilter", glob).json(stage_dir))
+    return with_file_name(docs).select("json_data", "file_name")
+
+
 def read_stage_table(spark: SparkSession, path: str) -> DataFrame:
     """A stage kept as a Parquet table of (path, modified_at, content)."""
     return balance(read_parquet(spark, path, STAGE_SCHEMA))

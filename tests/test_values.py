@@ -113,3 +113,15 @@ def test_page_slice_positions(spark):
     got = [(r.position, r.v) for r in page_slice(df, [("v", "desc")], offset=10, length=5)
            .orderBy("position").collect()]
     assert got == [(10, 39), (11, 38), (12, 37), (13, 36), (14, 35)]
+
+
+def test_line_mode_reader_and_outer_arrays(spark, tmp_path):
+    from gridledger.operators.documents import strip_outer_array
+    from gridledger.sources.stage import read_stage_json_lines
+    # Made-up staged files: two one-line documents, and an outer array.
+    (tmp_path / "a+b c.json").write_text('{"a":1}\n{"a":2}\n')
+    (tmp_path / "d.json").write_text('[{"a":3},{"a":4}]\n')
+    docs = strip_outer_array(read_stage_json_lines(spark, str(tmp_path)))
+    got = sorted((r.file_name, r.a) for r in docs.select(
+        "file_name", F.variant_get("json_data", "$.a", "int").alias("a")).collect())
+    assert got == [("a+b c.json", 1), ("a+b c.json", 2), ("d.json", 3), ("d.json", 4)]
