@@ -63,6 +63,8 @@ WHERE b.present IS NULL OR b.amount_generated IS DISTINCT FROM a.amount_generate
 
 CONSUME_RAW_SQL = RAW_FACTS_SQL
 
+STREAMING_MONTHLY_TOTALS_SQL = _MONTHLY_OF.format(facts=_NEW_FACTS)
+
 
 def pipeline_tables(spark: SparkSession, tables_dir: str, label: str, *, raw_history=True,
                     fact_history=True) -> P.PipelineTables:

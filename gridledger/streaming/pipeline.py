@@ -217,10 +217,18 @@ def refresh(spark: SparkSession, t: PipelineTables) -> str:
     return STATUS_UPDATED
 
 
-def run_pipeline(spark: SparkSession, t: PipelineTables) -> str:
+def run_pipeline(spark: SparkSession, t: PipelineTables, incremental: bool = True) -> str:
     """Daily entry point: load new staged files, consume new raw rows, refresh
-    the monthly table, in that order.  Safe to rerun after a stop anywhere."""
+    the monthly table, in that order.  Safe to rerun after a stop anywhere.
+
+    With ``incremental`` the monthly table is refreshed by touched months
+    whenever its marker shows it reflects the facts as they were before this
+    run; the result equals a full rebuild, at the cost of the new months only.
+    """
     ingest_new_files(spark, t)
+    if incremental:
+        refresh_touched_months(spark, t)
+        return STATUS_UPDATED
     return refresh(spark, t)
 
 
@@ -240,13 +248,19 @@ def touched_months(spark: SparkSession, t: PipelineTables, tags: list[str]) -> l
 def refresh_touched_months(spark: SparkSession, t: PipelineTables) -> list:
     """Append new facts, then recompute only the months they touch; the other
     months' rows stay as they are.  Facts are partitioned by month, so only
-    the touched partitions are read."""
-    if not fs.exists(spark, t.monthly):
-        consume = consume_new_rows(spark, t)
-        rebuild_monthly_table(spark, t, force=True)
-        return touched_months(spark, t, consume.tags)
+    the touched partitions are read.
+
+    This is exact only when the monthly table reflected the facts before the
+    new ones were appended; otherwise (no table, a stale or pending marker)
+    the whole table is rebuilt.  Returns the touched months.
+    """
+    current = (fs.exists(spark, t.monthly)
+               and read_marker(spark, t.monthly_marker) == facts_fingerprint(spark, t))
     consume = consume_new_rows(spark, t)
     months = touched_months(spark, t, consume.tags)
+    if not current:
+        rebuild_monthly_table(spark, t)
+        return months
     if not months:
         return []
     write_marker(spark, t.monthly_marker, _PENDING)

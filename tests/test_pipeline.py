@@ -104,6 +104,11 @@ def test_golden_pages_and_incremental_runs(spark, tables):
     assert counts(spark, t) == (6, 14)
     assert (feb, "NG", 270) in monthly(spark, t) and (feb, "WND", -9) in monthly(spark, t)
 
+    # The month-by-month refreshes left the same table as a full rebuild.
+    from gridledger.operators.monthly import rebuild_monthly
+    full = sorted(tuple(r) for r in rebuild_monthly(read_facts(spark, t)).collect())
+    assert sorted(tuple(r) for r in read_monthly(spark, t).collect()) == full
+
 
 def test_replayed_batch_is_not_duplicated(spark, tables):
     """Rewriting a batch id replaces that batch instead of adding rows."""
