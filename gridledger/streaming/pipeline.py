@@ -134,21 +134,37 @@ def _stage_stream(spark: SparkSession, t: PipelineTables) -> DataFrame:
     return stream_stage_table(spark, t.stage)
 
 
+NAME_INDEX = "_names"
+NAME_INDEX_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
+
+
+def _name_day(name):
+    """Partition key of a file name: its run date, or 'other' for names that
+    do not start with one."""
+    day = F.substring(name, 1, 10)
+    return F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), day).otherwise(F.lit("other"))
+
+
 def new_stage_rows(spark: SparkSession, files: DataFrame, t: PipelineTables,
                    exclude_batch: str | None = None) -> DataFrame:
     """Raw rows of the files whose name no loaded raw row carries.
 
-    The loaded names are probed with the batch's own (small) name set first,
-    so the raw table is scanned for one column and never shuffled whole.
+    Loaded names live in a small index beside the raw table (one row per
+    file, partitioned by the run date in the name), so a batch reads only the
+    index partitions of the days its names carry; the batch's own id is left
+    out so a replay sees the names as new again.
     """
     named = files.withColumn("file_name", stage_name(F.col("path")))
     first = Window.partitionBy("file_name").orderBy("modified_at", "path")
     named = named.withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n")
     batch_names = named.select("file_name")
-    loaded = read_batches(spark, t.raw, RAW_SCHEMA, keep_batch=True)
+    days = [r[0] for r in batch_names.select(_name_day(F.col("file_name"))).distinct().collect()]
+    index = read_batches(spark, f"{t.raw}/{NAME_INDEX}", NAME_INDEX_SCHEMA,
+                         {"name_day": T.StringType()}, keep_partitions=True)
+    index = index.where(F.col("name_day").isin(days) if days else F.lit(False))
     if exclude_batch is not None:
-        loaded = loaded.where(F.col(BATCH_COLUMN) != exclude_batch)
-    loaded = loaded.select("file_name")
+        index = index.where(F.col(BATCH_COLUMN) != exclude_batch)
+    loaded = index.select("file_name")
     for p in t.raw_history:
         loaded = loaded.unionByName(read_parquet(spark, p, RAW_SCHEMA).select("file_name"))
     seen = loaded.join(batch_names, "file_name", "left_semi").distinct()
@@ -165,6 +181,9 @@ def ingest_new_files(spark: SparkSession, t: PipelineTables) -> RunStats:
         tag = batch_tag(spark, checkpoint, epoch_id)
         rows = new_stage_rows(spark, balance(batch), t, exclude_batch=tag)
         append_batch(rows.withColumn("loaded_at", F.current_timestamp()), t.raw, tag)
+        names = read_batches(spark, t.raw, RAW_SCHEMA, keep_batch=True).where(
+            F.col(BATCH_COLUMN) == tag).select("file_name").distinct()
+        append_batch(names, f"{t.raw}/{NAME_INDEX}", tag, {"name_day": _name_day(F.col("file_name"))})
         stats.batches += 1
         stats.tags.append(tag)
 
