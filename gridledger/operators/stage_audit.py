@@ -259,3 +259,51 @@ __all__ = ["file_summary", "validate_stage_files", "validate_records", "schema_d
            "value_encoding_profile", "pending_stage_files", "rewritten_after_load",
            "orphan_raw_files", "repeated_loads", "load_progress", "run_completeness",
            "unlogged_runs"]
+
+
+# DuckDB statements of the reports above that SQL can state (stage table
+# landed_pages, raw table raw_docs, request log fetch_requests).
+_NAME = "regexp_extract(path, '[^/]*$')"
+_NAME_RE = r"^(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})_(\d+)\.json$"
+_RUN_TS = (f"CASE WHEN regexp_matches({_NAME}, '{_NAME_RE}') THEN "
+           f"CAST(try_strptime(regexp_extract({_NAME}, '{_NAME_RE}', 1), '%Y-%m-%d_%H-%M-%S') AS TIMESTAMP) END")
+_PAGE = (f"CASE WHEN {_RUN_TS} IS NOT NULL THEN "
+         f"TRY_CAST(regexp_extract({_NAME}, '{_NAME_RE}', 2) AS INTEGER) END")
+
+LIST_STAGE_FILES_SQL = """
+SELECT path, CAST(strlen(content) AS BIGINT) AS size_bytes, modified_at FROM landed_pages
+"""
+
+STAGE_FILE_RUNS_SQL = f"""
+SELECT path, CASE WHEN {_PAGE} IS NOT NULL THEN {_RUN_TS} END AS run_ts, {_PAGE} AS page,
+       {_PAGE} IS NOT NULL AS conforming
+FROM landed_pages
+"""
+
+PENDING_STAGE_FILES_SQL = f"""
+SELECT path, modified_at, CASE WHEN {_PAGE} IS NOT NULL THEN {_RUN_TS} END AS run_ts,
+       CASE WHEN {_PAGE} IS NOT NULL
+            THEN epoch_us(modified_at) < epoch_us(timezone('UTC', {_RUN_TS})) - 86400000000 END
+         AS backdated
+FROM landed_pages
+WHERE {_NAME} NOT IN (SELECT file_name FROM raw_docs)
+"""
+
+ORPHAN_RAW_FILES_SQL = f"""
+SELECT file_name, count(*) AS raw_rows, min(loaded_at) AS first_loaded_at,
+       max(loaded_at) AS last_loaded_at
+FROM raw_docs WHERE file_name NOT IN (SELECT {_NAME} FROM landed_pages) GROUP BY file_name
+"""
+
+REPEATED_LOADS_SQL = """
+SELECT file_name, CAST(count(DISTINCT loaded_at) AS INTEGER) AS loads, count(*) AS raw_rows,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM raw_docs GROUP BY file_name HAVING count(DISTINCT loaded_at) > 1
+"""
+
+UNLOGGED_RUNS_SQL = f"""
+SELECT run_ts, CAST(count(*) AS INTEGER) AS files, min(modified_at) AS first_modified_at
+FROM (SELECT {_RUN_TS} AS run_ts, {_PAGE} AS page, modified_at FROM landed_pages)
+WHERE page IS NOT NULL AND run_ts NOT IN (SELECT run_ts FROM fetch_requests)
+GROUP BY run_ts
+"""
