@@ -14,3 +14,12 @@ feed's HTTP client).
 """
 
 __all__ = ["schemas", "session"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside tasks (Arrow UDFs, mapInPandas
+# and data source code) travel with the task by value, so executors need no
+# installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

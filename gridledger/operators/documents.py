@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from gridledger.functions.names import stage_name
 
-_DECODER = json.JSONDecoder()
 _WHITESPACE = " \t\n\r"
 
 
@@ -30,6 +29,7 @@ def split_json_documents(text: str) -> list[str]:
 
     Raises ``ValueError`` when the text holds no document or is not JSON.
     """
+    decoder = json.JSONDecoder()
     docs: list[str] = []
     i, n = 0, len(text)
     while True:
@@ -37,7 +37,7 @@ def split_json_documents(text: str) -> list[str]:
             i += 1
         if i >= n:
             break
-        _, end = _DECODER.raw_decode(text, i)
+        _, end = decoder.raw_decode(text, i)
         docs.append(text[i:end])
         i = end
     if not docs:
