@@ -101,22 +101,22 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
 def anomaly_days(facts: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Rows whose amount is more than ``threshold`` MADs from its series median.
 
-    Exact medians come from ``percentile`` weighted by pre-aggregated
-    (series, amount) counts, so a hot series costs one entry per distinct
-    amount, not per row.  The per-series statistics (one row per series) are
-    joined back; adaptive execution broadcasts them when they are small.
+    Medians are exact with bounded memory per series (see
+    ``quantiles.exact_median``), so a hot series never gathers in one task.
+    The per-series statistics (one row per series) are joined back to the
+    rows; adaptive execution broadcasts them when they are small and splits
+    skewed partitions otherwise.
     """
+    from gridledger.operators.quantiles import exact_median
+
     amounts = facts.where(F.col("amount_generated").isNotNull())
-    counts = amounts.groupBy(*SERIES, "amount_generated").agg(F.count(F.lit(1)).alias("n"))
-    med = counts.groupBy(*SERIES).agg(
-        F.expr("percentile(amount_generated, 0.5, n)").alias("series_median"))
-    dev = null_safe_join(counts, med, SERIES).select(
-        *SERIES, "series_median", F.abs(F.col("amount_generated") - F.col("series_median")).alias("dev"),
-        "n")
-    mad = (dev.groupBy(*SERIES, "series_median").agg(F.expr("percentile(dev, 0.5, n)").alias("series_mad"))
-           .where(F.col("series_mad") > 0))
+    med = exact_median(amounts, SERIES, "amount_generated", "series_median")
+    dev = null_safe_join(amounts, med, SERIES).withColumn(
+        "_dev", F.abs(F.col("amount_generated") - F.col("series_median")))
+    mad = exact_median(dev, SERIES, "_dev", "series_mad").where(F.col("series_mad") > 0)
+    stats = null_safe_join(med, mad, SERIES)
     diff = F.abs(F.col("amount_generated") - F.col("series_median"))
-    return (null_safe_join(amounts, mad, SERIES)
+    return (null_safe_join(amounts, stats, SERIES)
             .where(diff > threshold * F.col("series_mad"))
             .select("period", *SERIES, "amount_generated", "series_median", "series_mad",
                     (diff / F.col("series_mad")).alias("score")))
