@@ -125,3 +125,13 @@ def test_line_mode_reader_and_outer_arrays(spark, tmp_path):
     got = sorted((r.file_name, r.a) for r in docs.select(
         "file_name", F.variant_get("json_data", "$.a", "int").alias("a")).collect())
     assert got == [("a+b c.json", 1), ("a+b c.json", 2), ("d.json", 3), ("d.json", 4)]
+
+
+def test_deep_page_numbering_matches_top_k(spark):
+    rows = [(i % 17, (i * 7919) % 101) for i in range(3000)]  # repeats on purpose
+    df = spark.createDataFrame(rows, "a int, b int").repartition(7)
+    order = [("a", "desc"), ("b", "asc")]
+    top = page_slice(df, order, offset=1200, length=900).orderBy("position").collect()
+    deep = page_slice(df, order, offset=1200, length=900, top_k_limit=0).orderBy("position").collect()
+    assert [(r.position, r.a, r.b) for r in top] == [(r.position, r.a, r.b) for r in deep]
+    assert [r.position for r in deep] == list(range(1200, 2100))
