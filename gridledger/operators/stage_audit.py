@@ -179,16 +179,16 @@ def pending_stage_files(stage: DataFrame, raw: DataFrame) -> DataFrame:
 def rewritten_after_load(stage: DataFrame, raw: DataFrame) -> DataFrame:
     """Names whose staged documents differ, as parsed JSON values, from the raw
     documents loaded under the same name.  Documents are compared by a digest
-    of their canonical JSON text, so the join keys stay small."""
-    docs = stage_documents(stage)
-    stage_set = docs.select("file_name", F.sha2(F.to_json("doc"), 256).alias("h")).distinct()
-    raw_set = raw.select("file_name", F.sha2(F.to_json(F.parse_json("json_data")), 256)
-                         .alias("h")).distinct()
-    both = stage_set.select("file_name").distinct().join(
-        raw_set.select("file_name").distinct(), "file_name")
-    s = stage_set.join(both, "file_name", "left_semi").withColumn("_s", F.lit(True))
-    r = raw_set.join(both, "file_name", "left_semi").withColumn("_r", F.lit(True))
-    diff = (s.join(r, ["file_name", "h"], "full_outer")
+    of their canonical JSON text, so the join keys stay small; each side is
+    parsed once and the names held in common come from paths and names alone.
+    """
+    stage_names = stage.select(stage_name(F.col("path")).alias("file_name")).distinct()
+    raw_names = raw.select("file_name").distinct()
+    stage_set = (stage_documents(stage).select("file_name", F.sha2(F.to_json("doc"), 256).alias("h"))
+                 .distinct().join(raw_names, "file_name", "left_semi").withColumn("_s", F.lit(True)))
+    raw_set = (raw.select("file_name", F.sha2(F.to_json(F.parse_json("json_data")), 256).alias("h"))
+               .distinct().join(stage_names, "file_name", "left_semi").withColumn("_r", F.lit(True)))
+    diff = (stage_set.join(raw_set, ["file_name", "h"], "full_outer")
             .where(F.col("_s").isNull() | F.col("_r").isNull())
             .select("file_name").distinct())
     modified = stage.select(stage_name(F.col("path")).alias("file_name"), "modified_at")

@@ -170,3 +170,21 @@ def test_file_arrival_windows(spark, small_dir, stage_pd):
     exp = duck_rows("""SELECT hour, hour + INTERVAL 1 HOUR, count(*), sum(bytes), sum(records)
                        FROM frame GROUP BY hour""", frame=frame)
     assert spark_rows(incremental.file_arrival_windows(spark, small_dir)) == exp
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_rewritten_after_load(spark, data_root, name):
+    folder = os.path.join(data_root, name)
+    st = table(os.path.join(folder, "landed_pages.parquet"))
+    raw = table(os.path.join(folder, "raw_docs.parquet"))
+    staged = {p.rsplit("/", 1)[-1]: documents(c) for p, c in zip(st.path, st.content)}
+    loaded = {}
+    for n, text in zip(raw.file_name, raw.json_data):
+        loaded.setdefault(n, []).append(json.loads(text))
+
+    def same_sets(a, b):
+        return all(x in b for x in a) and all(x in a for x in b)
+
+    exp = {n for n in set(staged) & set(loaded) if not same_sets(staged[n], loaded[n])}
+    got = {r.file_name for r in jobs.rewritten_after_load(spark, folder).collect()}
+    assert got == exp
