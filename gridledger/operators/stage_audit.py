@@ -69,9 +69,9 @@ def _is_number(v: Column) -> Column:
     return kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
 
 
-def _value_number(rec: Column) -> Column:
-    exact = field(rec, "value", type_="decimal(38,18)")
-    return F.coalesce(exact, field(rec, "value", type_="double").cast("decimal(38,0)"))
+def _value_sign(rec: Column) -> Column:
+    """Sign of the numeric value (JSON number or numeric string), NULL otherwise."""
+    return F.signum(field(rec, "value", type_="double"))
 
 
 def _fractional(rec: Column) -> Column:
@@ -90,14 +90,13 @@ def record_issues(rec: Column) -> Column:
                           lambda k: F.concat(F.lit("missing:"), k))
     extra = F.transform(F.filter(keys, lambda k: ~F.array_contains(expected, k)),
                         lambda k: F.concat(F.lit("extra:"), k))
-    number = _value_number(rec)
     rounded = field(rec, "value", type_="decimal(38,0)")
     padded = F.exists(F.coalesce(F.map_values(m), F.array().cast("array<variant>")),
                       lambda x: _is_string(x) & F.variant_get(x, "$", "string").rlike(_WHITESPACE_EDGE))
     flags = [
         (F.coalesce(F.is_variant_null(value), F.lit(False)), "null_value"),
         (_fractional(rec), "fractional_value"),
-        (F.coalesce(number < 0, F.lit(False)), "negative_value"),
+        (F.coalesce(_value_sign(rec) < 0, F.lit(False)), "negative_value"),
         (F.coalesce(F.abs(rounded) > F.lit(2147483647), F.lit(False)), "beyond_int32"),
         (F.coalesce(padded, F.lit(False)), "padded_text"),
     ]
