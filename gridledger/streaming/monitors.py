@@ -147,3 +147,14 @@ def stream_attempt_monitor(spark: SparkSession, attempts_stream: DataFrame, out:
 
 def attempt_monitor(spark: SparkSession, out: str) -> DataFrame:
     return current_values(spark, out, ATTEMPT_MONITOR_SCHEMA, ["window_start", "status_class"])
+
+
+# DuckDB statement of the attempt monitor's final result (attempt log fetch_attempts).
+ATTEMPT_MONITOR_SQL = """
+SELECT time_bucket(INTERVAL '10 minutes', attempted_at) AS window_start,
+       CASE WHEN http_status IS NULL THEN 'connection' WHEN http_status < 300 THEN '2xx'
+            WHEN http_status < 400 THEN '3xx' WHEN http_status < 500 THEN '4xx' ELSE '5xx' END
+         AS status_class,
+       count(*) AS attempts, count(DISTINCT (request_id, page_offset)) AS pages
+FROM fetch_attempts GROUP BY ALL
+"""

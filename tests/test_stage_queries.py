@@ -188,3 +188,41 @@ def test_rewritten_after_load(spark, data_root, name):
     exp = {n for n in set(staged) & set(loaded) if not same_sets(staged[n], loaded[n])}
     got = {r.file_name for r in jobs.rewritten_after_load(spark, folder).collect()}
     assert got == exp
+
+
+def test_request_coverage(spark, small_dir, recs):
+    reqs = table(os.path.join(small_dir, "fetch_requests.parquet"))
+    exp = []
+    for rid, run_ts, start, end, resp in zip(reqs.request_id, reqs.run_ts, reqs.start_day,
+                                             reqs.end_day, reqs.respondents):
+        import datetime as dt
+        s, e = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+        mine = recs[recs.run_ts == run_ts]
+        listed = set(resp)
+        inside = [(p, r) for p, r in zip(mine.period, mine.respondent_code)
+                  if p is not None and r is not None and s <= p <= e and r in listed]
+        exp.append((int(rid), max(0, (e - s).days + 1), len({p for p, _ in inside}),
+                    len(mine), len(mine) - len(inside)))
+    got = sorted(tuple(r) for r in jobs.request_coverage(spark, small_dir).collect())
+    assert got == sorted(exp)
+
+
+def test_value_revisions(spark, small_dir, recs):
+    keyed = recs.dropna(subset=["period", "respondent_code", "fuel_type_code", "timezone", "run_ts"])
+    per_run = {}
+    for row in keyed.itertuples():
+        key = (row.period, row.respondent_code, row.fuel_type_code, row.timezone)
+        order = (row.page, row.doc_index, row.record_index)
+        slot = per_run.setdefault(key, {})
+        ts = row.run_ts.to_pydatetime()
+        if ts not in slot or order > slot[ts][0]:
+            amt = None if row.amount_generated != row.amount_generated else int(row.amount_generated)
+            slot[ts] = (order, amt)
+    exp = []
+    for key, runs in per_run.items():
+        seq = sorted(runs.items())
+        for (pts, (_, pamt)), (ts, (_, amt)) in zip(seq, seq[1:]):
+            if amt != pamt:
+                exp.append((*key, ts, amt, pts, pamt))
+    got = [tuple(None if v != v else v for v in r) for r in jobs.value_revisions(spark, small_dir).collect()]
+    assert sorted(got, key=repr) == sorted(exp, key=repr)
