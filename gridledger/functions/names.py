@@ -35,7 +35,9 @@ def parse_page_file_name(name: Column) -> Column:
                                   part(4).cast("int"), part(5).cast("int"),
                                   part(6).cast("decimal(16,6)"))
     page = part(7).try_cast("int")
-    ok = F.coalesce(matches & ts.isNotNull() & page.isNotNull(), F.lit(False))
+    # make_timestamp reads second 60 as the next minute; a name with it is not valid.
+    ok = F.coalesce(matches & ts.isNotNull() & page.isNotNull() & (part(6).cast("int") < 60),
+                    F.lit(False))
     return F.struct(F.when(ok, ts).alias("run_ts"), F.when(ok, page).alias("page"),
                     ok.alias("conforming"))
 

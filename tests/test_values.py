@@ -71,11 +71,15 @@ def test_split_documents():
 
 def test_file_names(spark):
     df = spark.createDataFrame([("2024-02-01_16-10-00_0.json",), ("2024-02-01_16-10-00_007.json",),
-                                ("2024-02-30_16-10-00_0.json",), ("a+b c.json",)], "n string")
+                                ("2024-02-30_16-10-00_0.json",), ("a+b c.json",),
+                                ("2024-02-01_16-10-60_0.json",), ("2024-02-01_24-00-00_0.json",),
+                                ("2024-02-01_16-10-00_.json",), ("x2024-02-01_16-10-00_0.json",)],
+                               "n string")
     got = [tuple(r[0]) for r in df.select(parse_page_file_name(F.col("n"))).collect()]
     assert got == [(dt.datetime(2024, 2, 1, 16, 10), 0, True),
                    (dt.datetime(2024, 2, 1, 16, 10), 7, True),
-                   (None, None, False), (None, None, False)]
+                   (None, None, False), (None, None, False), (None, None, False),
+                   (None, None, False), (None, None, False), (None, None, False)]
     ts = spark.createDataFrame([(dt.datetime(2024, 3, 1, 16, 10),)], "t timestamp_ntz")
     row = ts.select(page_file_name(F.col("t"), F.lit(12)), prior_day(F.col("t"))).first()
     assert tuple(row) == ("2024-03-01_16-10-00_12.json", dt.date(2024, 2, 29))
