@@ -57,6 +57,11 @@ def append_batch(df: DataFrame, path: str, batch_id: str,
     for name, expr in partition_by.items():
         out = out.withColumn(name, expr)
     out = out.withColumn(BATCH_COLUMN, F.lit(batch_id))
+    if partition_by:
+        # Adaptive execution sizes the files of each partition: small pieces
+        # are merged and a hot partition is split, instead of one file per
+        # partition value per task.
+        out = out.hint("rebalance", *partition_by.keys())
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by.keys(), BATCH_COLUMN).parquet(path))
     # The commit log gets the batch id only once its rows are in place.
