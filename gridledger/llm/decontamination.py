@@ -20,19 +20,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.llm.common import ascii_lower, broadcast_if_small, digest, let, stored
+from gridledger.llm.common import LOWER, UPPER, broadcast_if_small, digest, let, stored
 from gridledger.session import table_path
 
 SPAN = 10
 GRAM = 5
-NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: A word before lower-casing, to count words without building them.
-ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: ASCII characters between words.
+GAPS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 RESULT = ("n_words", "n_hit", "n_items", "items", "contaminated")
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(ascii_lower(F.coalesce(text, F.lit(""))), NOT_WORD), lambda w: w != "")
+    spaced = F.translate(F.coalesce(text, F.lit("")), UPPER + GAPS, LOWER + " " * len(GAPS))
+    return F.filter(F.split(spaced, " "), lambda w: w != "")
 
 
 def _full(values: Column, reach: int) -> Column:
@@ -98,7 +98,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .agg(F.sort_array(F.collect_set("item")).alias("items")))
     found = stored(covered.join(named, "body"), "benchmark-found")
     return (docs.select(F.struct("*").alias("row"), body.alias("body"),
-                        F.coalesce(F.regexp_count("text", F.lit(ANY_CASE_WORD)), F.lit(0)).cast("long").alias("n_words"))
+                        F.size(_words(F.col("text"))).cast("long").alias("n_words"))
             .join(broadcast_if_small(found, 50_000), "body", "left")
             .select("row.*", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
                     F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
