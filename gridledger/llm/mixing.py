@@ -24,7 +24,7 @@ from gridledger.session import table_path
 MAX_EPOCHS = 3
 WEIGHTS = (5, 2, 1)
 #: A source's documents fall into this many seeded slices; samples are cut between slices.
-SLICES = 1 << 16
+SLICES = 1 << 12
 
 
 def water_fill(sources: DataFrame, max_epochs: float = MAX_EPOCHS) -> DataFrame:
