@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Run start as date and wall-clock time, then the page number (no padding).
-FILE_NAME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})_([0-9]{2})-([0-9]{2})-([0-9]{2})_([0-9]+)\.json$"
+FILE_NAME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})_([0-9]{2})-([0-9]{2})-([0-9]{2})_([0-9]+)\.json\z"
 RUN_TS_FORMAT = "yyyy-MM-dd_HH-mm-ss"
 
 

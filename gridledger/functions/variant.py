@@ -13,7 +13,8 @@ LONG_MIN = -(2 ** 63)
 LONG_MAX = 2 ** 63 - 1
 INT32_MAX = 2 ** 31 - 1
 
-_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_TEXT_END = "end of gridledger text"
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def json_path(*keys: str) -> str:
@@ -50,9 +51,11 @@ def rounded_number(v: Column, key: str) -> Column:
     """A numeric key rounded half away from zero, as an exact decimal.
 
     JSON numbers and numeric strings (surrounding white space ignored, exponent
-    allowed) are accepted; anything else fails the query.
+    allowed) are accepted; anything else, booleans included, fails the query.
     """
-    return F.variant_get(v, json_path(key), "decimal(38,0)")
+    truth = as_string(v, key).isin("true", "false")
+    return F.when(truth, F.raise_error(F.lit(f"{key} is not a number"))) \
+        .otherwise(F.variant_get(v, json_path(key), "decimal(38,0)"))
 
 
 def as_amount(v: Column, key: str = "value") -> Column:
@@ -64,11 +67,21 @@ def as_amount(v: Column, key: str = "value") -> Column:
                                               rounded.cast("string")))))
 
 
-def parse_documents_text(text: Column) -> Column:
-    """Strict JSON parse of one document's text to a variant (fails on bad JSON)."""
-    return F.parse_json(text)
+def only_document(text: Column) -> Column:
+    """The text's one JSON document as ``array<variant>``; NULL if the text is anything else.
 
-
-def serialize(v: Column) -> Column:
-    """A variant back to JSON text."""
-    return F.to_json(v)
+    The JSON parser ignores what follows a complete value.  A closing mark after
+    the text shows whether the parser got to its end.
+    """
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_TEXT_END}"]'))),
+                                "$", "array<variant>")
+    whole = F.transform(F.array(wrapped), lambda w: F.when(
+        (F.size(w) == 2) & (F.try_variant_get(F.get(w, F.lit(1)), "$", "string") == _TEXT_END), F.slice(w, 1, 1)))
+    return whole[0]
+
+
+def parse_document(text: Column) -> Column:
+    """One document's text as a variant; text that is not exactly one document fails the query."""
+    document = only_document(text)
+    return F.when(text.isNull(), F.lit(None).cast("variant")).otherwise(
+        F.coalesce(document[0], F.raise_error(F.lit("text is not one JSON document")).cast("variant")))

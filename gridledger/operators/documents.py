@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridledger.functions.names import stage_name
+from gridledger.functions.variant import only_document
 
 _WHITESPACE = " \t\n\r"
 
@@ -70,8 +71,7 @@ def frame_files(stage: DataFrame, content: str = "content") -> DataFrame:
     ``documents``: those documents with each JSON array replaced by its
     elements; ``shape``: 'array', 'multi' or 'object'.
     """
-    wrapped = _as_array(F.try_parse_json(F.concat(F.lit("["), F.col(content), F.lit("]"))))
-    framed = stage.withColumn("_fast", wrapped)
+    framed = stage.withColumn("_fast", only_document(F.col(content)))
     framed = framed.withColumn("_pieces", _split_udf(F.when(F.col("_fast").isNull(), F.col(content))))
     tops = F.coalesce(F.col("_fast"), F.transform("_pieces", lambda p: F.parse_json(p)))
     framed = framed.withColumn("top_documents", tops).drop("_fast", "_pieces")

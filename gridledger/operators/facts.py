@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.functions.variant import as_amount, as_date, as_string, field
+from gridledger.functions.variant import as_amount, as_date, as_string, field, parse_document
 from gridledger.schemas import FACT_MAPPING
 
 RECORDS_PATH = ("response", "data")
@@ -53,7 +53,7 @@ def raw_to_facts(raw: DataFrame, json_col: str = "json_data") -> DataFrame:
 
     A repeated raw row gives its facts again; nothing is deduplicated.
     """
-    docs = raw.select(F.parse_json(F.col(json_col)).alias("doc"))
+    docs = raw.select(parse_document(F.col(json_col)).alias("doc"))
     return project_facts(flatten_records(docs))
 
 

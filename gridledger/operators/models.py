@@ -26,8 +26,7 @@ def annual_fuel_mix(facts: DataFrame) -> DataFrame:
                                          "fuel_type_code")
             .agg(F.sum("amount_generated").alias("amount")))
     total = F.sum("amount").over(Window.partitionBy("year", "respondent_code"))
-    shares = sums.withColumn("share", F.when(total != 0, F.col("amount") / total)) \
-        .where(F.col("share").isNotNull())
+    shares = sums.withColumn("share", F.when(total != 0, F.col("amount") / total).otherwise(0.0))
     return shares.groupBy("year", "respondent_code").pivot("fuel_type_code").agg(
         F.first("share")).fillna(0.0)
 
@@ -48,7 +47,7 @@ def fuel_mix_clusters(facts: DataFrame, k: int = 4, seed: int = 7, max_iter: int
                 "shares", F.create_map().cast("map<string,double>")).withColumn(
                 "centre", F.create_map().cast("map<string,double>"))
     vec = VectorAssembler(inputCols=fuels, outputCol="features").transform(mix)
-    model = KMeans(k=max(1, min(k, rows)), seed=seed, maxIter=max_iter, tol=1e-9,
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9,
                    featuresCol="features", predictionCol="cluster").fit(vec)
     centres = model.clusterCenters()
     centre_rows = [(i, {f: float(c[j]) for j, f in enumerate(fuels)}) for i, c in enumerate(centres)]

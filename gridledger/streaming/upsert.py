@@ -10,6 +10,8 @@ failure between the two writes never loses rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,9 +83,13 @@ def upsert_records(spark: SparkSession, records: DataFrame, table: str, staging:
 
 
 def upsert_stage(spark: SparkSession, stage: DataFrame, table: str, staging: str,
-                 tag: str = "batch") -> int:
-    """Merge every record of a batch of staged files into the table."""
-    return upsert_records(spark, record_lineage(stage), table, staging, tag)
+                 tag: str | None = None) -> int:
+    """Merge every record of a batch of staged files into the table.
+
+    A ``tag`` names the batch, so that a repeated call resumes it; without one
+    every call is a batch of its own.
+    """
+    return upsert_records(spark, record_lineage(stage), table, staging, tag or uuid.uuid4().hex)
 
 
 def stream_upsert(spark: SparkSession, stage_stream: DataFrame, table: str, work: str) -> RunStats:
