@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridledger.llm.arrays import pieces, text_buffer
+from gridledger.llm.common import seeded_sample
 from gridledger.session import table_path
 
 WINDOW = 256
@@ -141,10 +142,10 @@ def train(texts: list[str], marks: list[str], epochs: int = 12, seed: int = 3) -
 def fit(docs: DataFrame, max_docs: int = MAX_DOCS) -> Network | None:
     """Train on a seeded sample of marked documents; one random window of each reaches the driver."""
     start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW // 2, F.lit(1)))
-    rows = (docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-            .select(F.xxhash64(F.lit(5), "doc_id", "text").alias("order"), "lang",
-                    F.substr("text", start.cast("int"), F.lit(WINDOW)).alias("part"))
-            .orderBy("order").limit(max_docs).collect())
+    marked = docs.where(F.col("lang").isNotNull())
+    rows = seeded_sample(marked.where(F.col("text").rlike(r"\p{L}")), F.xxhash64(F.lit(5), "doc_id"), max_docs,
+                         marked.count()).select(
+        "lang", F.substr("text", start.cast("int"), F.lit(WINDOW)).alias("part")).collect()
     rows = sorted((r.lang, r.part) for r in rows)
     return train([part for _, part in rows], [lang for lang, _ in rows]) if rows else None
 

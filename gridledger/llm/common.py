@@ -52,6 +52,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def seeded_sample(rows: DataFrame, order: Column, size: int, total: int) -> DataFrame:
+    """The first ``size`` rows by ``order``, a 64-bit hash of the row.
+
+    ``total`` is about the number of rows.  Only hashes low enough to matter are
+    sorted, so what tasks send for the choice does not grow with their number.
+    """
+    share = min(1.0, 4 * size / max(total, 1))
+    return (rows.withColumn("_order", order).where(F.col("_order") <= min(int(share * 2 ** 64) - 2 ** 63, 2 ** 63 - 1))
+            .orderBy("_order").limit(size).drop("_order"))
+
+
 def ranked(rows: DataFrame, group: Sequence[str], order: Sequence[str],
            rank: str, total: str, weight: str | None = None) -> DataFrame:
     """Number the rows of each group in order, from 0, however large a group is.

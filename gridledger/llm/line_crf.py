@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridledger.llm.arrays import pieces, text_buffer
+from gridledger.llm.common import seeded_sample
 from gridledger.session import table_path
 
 MAX_DOCS = 4000
@@ -152,8 +153,8 @@ def calibrate(field: Field, table: np.ndarray, length: np.ndarray, counts: np.nd
 
 def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS) -> Field | None:
     """Fit on a seeded sample of ``labels`` (``doc_id``, ``quality``) joined to their texts."""
-    sample = (labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
-              .orderBy(F.xxhash64(F.lit(9), "doc_id"), "doc_id", "quality").limit(max_docs))
+    known = labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
+    sample = seeded_sample(known, F.xxhash64(F.lit(9), "doc_id", "quality"), max_docs, known.count())
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
