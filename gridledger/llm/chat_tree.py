@@ -1,15 +1,18 @@
 r"""Format conversations as prefix trees that hold every shared turn once.
 
-Conversations that begin with the same turns share these turns as nodes of one
-tree.  A tree is laid out depth-first: a node follows its parent, and its
-subtree follows it.  Each node is one row with
+Conversations that begin with the same turns share these turns in one tree.  A
+node is a run of turns in which no conversation ends or branches off before the
+last one, so a long conversation of its own is one node.  A tree is laid out
+depth-first: a node follows its parent, and its subtree follows it.  Each node
+is one row with
 
 * ``tree`` and ``start``/``end``: its place in its tree's character sequence,
 * ``position``: the position id of its first character, counted along its own
   conversation, so siblings begin at the same position,
 * ``attends``: the intervals of the sequence that its characters may see: all
   ancestors in full, and itself up to the current character,
-* ``text``: the turn between role marks, and ``loss``: whether it is trained on.
+* ``turns``: its turns, each with ``text`` (between role marks) and ``loss``
+  (whether it is trained on).
 
 Attention stays inside a branch, so a model sees every conversation as if it
 stood alone.  Nodes are sorted and laid out over the cluster, so a first turn
@@ -58,13 +61,30 @@ def format_trees(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
         return F.struct(name.alias("name"), (s["position"] + F.length(p["text"])).alias("position"),
                         F.concat(s["path"], F.array(node)).alias("path"))
 
-    chats = stored(chats.select("conv_id", F.aggregate(pieces, start, grow, lambda s: s["path"]).alias("path")), "chats")
-    leaves = chats.select("conv_id", F.element_at("path", -1)["name"].alias("node"), F.size("path").alias("n_turns"))
-    names = F.transform("path", lambda p: p["name"])
-    nodes = (chats.select(names.alias("names"), F.posexplode("path").alias("depth", "node"))
+    chats = stored(chats.select("conv_id", F.aggregate(pieces, start, grow, lambda s: s["path"]).alias("path"))
+                   .withColumn("leaf", F.element_at("path", -1)["name"]), "chats")
+    leaves = chats.select("conv_id", F.col("leaf").alias("node"), F.size("path").alias("n_turns"))
+    # Equal conversations have equal leaves; one of each is enough from here on.
+    paths = stored(chats.select("leaf", "path").dropDuplicates(["leaf"]), "paths")
+    steps = paths.select(F.explode(F.transform("path", lambda p, i: F.struct(
+        p["name"].alias("name"), F.get("path", i + 1)["name"].alias("next")))).alias("s")).select("s.*")
+    last = (steps.groupBy("name").agg(F.min("next").alias("a"), F.max("next").alias("b"),
+                                      F.bool_or(F.col("next").isNull()).alias("ends"))
+            .where("ends or a <> b").select("name"))
+    cuts = (paths.select("leaf", F.posexplode(F.transform("path", lambda p: p["name"])).alias("at", "name"))
+            .join(last, "name").groupBy("leaf").agg(F.sort_array(F.collect_list("at")).alias("cuts")))
+
+    def segment(end: Column, k: Column) -> Column:
+        before = F.coalesce(F.get("cuts", k - 1), F.lit(-1))
+        return F.struct(F.get("path", end)["name"].alias("name"), F.slice("path", before + 2, end - before).alias("turns"))
+
+    nodes = (paths.join(cuts, "leaf").select(F.transform("cuts", segment).alias("segments"))
+             .select(F.transform("segments", lambda x: x["name"]).alias("names"),
+                     F.posexplode("segments").alias("depth", "node"))
              .select("node.*", F.slice("names", F.lit(1), F.col("depth") + 1).alias("line"))
-             .groupBy("name").agg(*[F.first(c).alias(c) for c in ("position", "text", "loss", "line")])
-             .withColumns({"tree": F.get("line", F.lit(0)), "length": F.length("text").cast("long")}))
+             .groupBy("name").agg(F.first("turns").alias("turns"), F.first("line").alias("line"))
+             .withColumns({"tree": F.get("line", F.lit(0)), "position": F.get("turns", F.lit(0))["position"],
+                           "length": F.aggregate("turns", F.lit(0).cast("long"), lambda n, t: n + F.length(t["text"]))}))
     # Sorted by the names on the way from the root, a tree is in depth-first order.
     placed = stored(ranked(nodes, ["tree"], ["line"], "start", "tree_length", "length"), "nodes")
     spans = placed.select(F.col("name").alias("above"), F.struct("start", (F.col("start") + F.col("length")).alias("end"))
@@ -73,7 +93,7 @@ def format_trees(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
                .groupBy("name").agg(F.sort_array(F.collect_list("span")).alias("attends")))
     return placed.join(attends, "name").select(
         F.col("name").alias("node"), "tree", "start", (F.col("start") + F.col("length")).alias("end"), "position",
-        "attends", "loss", "text"), leaves
+        "attends", F.transform("turns", lambda t: F.struct(t["text"].alias("text"), t["loss"].alias("loss"))).alias("turns")), leaves
 
 
 def read_back(nodes: DataFrame, leaves: DataFrame) -> DataFrame:
@@ -82,10 +102,11 @@ def read_back(nodes: DataFrame, leaves: DataFrame) -> DataFrame:
             .select("conv_id", "tree", F.explode("attends").alias("span")).select("conv_id", "tree", "span.start"))
     parts = F.regexp_extract("text", r"^<\|((?:[^\\|]|\\[\\<|])*+)\|>", 1)
     body = F.expr("substring(text, length(mark) + 5, length(text) - length(mark) - 11)")
-    turns = (seen.join(nodes.select("tree", "start", "text", "loss"), ["tree", "start"])
+    turns = (seen.join(nodes.select("tree", "start", "turns"), ["tree", "start"])
+             .select("conv_id", "start", F.posexplode("turns").alias("at", "turn")).select("conv_id", "start", "at", "turn.*")
              .withColumn("mark", parts).withColumn("body", _unescape(body)))
     return turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(
-        "start", _unescape(F.col("mark")).alias("role"), F.col("body").alias("text"), "loss",
+        "start", "at", _unescape(F.col("mark")).alias("role"), F.col("body").alias("text"), "loss",
         F.length("text").alias("chars")))).alias("turns"))
 
 

@@ -1,5 +1,4 @@
 import hashlib
-from collections import Counter, defaultdict
 
 from gridledger.llm import chat_tree
 
@@ -41,12 +40,14 @@ def test_shared_turns_are_laid_out_once_depth_first(spark):
                                   "conv_id long, turn long, role string, text string, extra string")
     nodes, leaves = chat_tree.format_trees(frame)
     nodes, leaves = nodes.orderBy("start").collect(), {r.conv_id: r.node for r in leaves.collect()}
-    assert len(nodes) == 6 and len({n.tree for n in nodes}) == 1 and leaves[1] == leaves[7]
+    assert len(nodes) == 4 and len({n.tree for n in nodes}) == 1 and leaves[1] == leaves[7]
     assert [n.start for n in nodes] == [0] + [n.end for n in nodes][:-1]
-    assert Counter(n.text for n in nodes).most_common(1)[0][1] == 1
-    sequence, ids = "".join(n.text for n in nodes), defaultdict(list)
+    texts = ["".join(t.text for t in n.turns) for n in nodes]
+    assert len(set(texts)) == 4 and [t.loss for n in nodes for t in n.turns].count(True) == 3
+    sequence, seen = "".join(texts), {}
     for n in nodes:
-        before = [tuple(s) for s in n.attends]
-        assert before[-1] == (n.start, n.end) and n.position == sum(e - s for s, e in before[:-1])
-        ids[n.node] = "".join(sequence[s:e] for s, e in before)
-    assert ids[leaves[2]] == "<|system|>Be brief.<|end|><|user|>Hi<|end|><|assistant|>Good day.<|end|>"
+        spans = [tuple(s) for s in n.attends]
+        assert spans[-1] == (n.start, n.end) and n.position == sum(e - s for s, e in spans[:-1])
+        seen[n.node] = "".join(sequence[s:e] for s, e in spans)
+    assert seen[leaves[2]] == "<|system|>Be brief.<|end|><|user|>Hi<|end|><|assistant|>Good day.<|end|>"
+    assert seen[leaves[3]].startswith(seen[leaves[1]])
