@@ -11,7 +11,13 @@ RUN_TS_FORMAT = "yyyy-MM-dd_HH-mm-ss"
 
 
 def stage_name(path: Column) -> Column:
-    """The file's name: the path without its folder."""
+    """The name a staged file is loaded under: its path inside the stage, so
+    files of one base name in different folders stay apart."""
+    return F.regexp_replace(path, r"^stage/", "")
+
+
+def base_name(path: Column) -> Column:
+    """The last part of a path, which carries the run time and page number."""
     return F.regexp_extract(path, r"[^/]*$", 0)
 
 

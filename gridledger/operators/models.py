@@ -67,52 +67,41 @@ def daily_series(facts: DataFrame) -> DataFrame:
     return rows.groupBy(*SERIES, "period").agg(F.sum("amount_generated").alias("y"))
 
 
-def _features(days: DataFrame) -> DataFrame:
-    """Lag features of each series-day from its own past (present days only)."""
-    d = days.withColumn("_day", F.unix_date("period"))
-    w = Window.partitionBy(*SERIES).orderBy("_day")
-
-    def back(a: int, b: int):
-        return w.rangeBetween(-a, -b)
-
-    return d.select(
-        *SERIES, "period", "_day", "y",
-        F.lag("y").over(w).alias("last"),
-        F.lag("_day").over(w).alias("last_day"),
-        F.avg("y").over(back(7, 1)).alias("mean7"),
-        F.avg("y").over(back(28, 1)).alias("mean28"),
-        F.avg("y").over(back(7, 7)).alias("week_ago"))
-
-
 _FEATURES = ["r_last", "r_mean7", "r_week_ago"]
 
 
-RATIO_LIMIT = 3.0
-
+def _features(days: DataFrame) -> DataFrame:
+    """Each series-day with lags from its own past (present days only).
 
-def _clip(c):
-    return F.least(F.greatest(c, F.lit(-RATIO_LIMIT)), F.lit(RATIO_LIMIT))
+    Lags are ratios to the series' level, the mean size of its last 28 days, so
+    one model serves series of any size and sign.  A series silent for longer
+    has its last value as level and lags.
+    """
+    d = days.withColumn("_day", F.unix_date("period"))
+    w = Window.partitionBy(*SERIES).orderBy("_day")
 
+    def mean(value, a: int, b: int):
+        return F.avg(value).over(w.rangeBetween(-a, -b))
 
-def _ratios(df: DataFrame) -> DataFrame:
-    """Features and target as ratios to the 28-day level, so one model serves
-    series of any size; ratios are clipped so glitches cannot dominate."""
-    scale = F.col("mean28")
-    out = df.where(scale.isNotNull() & (F.abs(scale) > 0))
-    out = out.withColumn("r_last", _clip(F.coalesce(F.col("last") / scale, F.lit(1.0))))
-    out = out.withColumn("r_mean7", _clip(F.coalesce(F.col("mean7") / scale, F.lit(1.0))))
-    out = out.withColumn("r_week_ago", _clip(F.coalesce(F.col("week_ago") / scale, F.col("r_last"))))
-    return out.withColumn("r_y", F.col("y") / scale)
+    last = F.lag("y").over(w)
+    lagged = d.select(
+        *SERIES, "period", "y", last.alias("last"),
+        (F.coalesce(mean(F.abs("y"), 28, 1), F.abs(last)) + 1).alias("level"),
+        F.coalesce(mean("y", 7, 1), last).alias("mean7"),
+        F.coalesce(mean("y", 7, 7), last).alias("week_ago"))
+    return lagged.where(F.col("last").isNotNull()).withColumns(
+        {f"r_{c}": F.col(c) / F.col("level") for c in ("last", "mean7", "week_ago", "y")})
 
 
 def fit_forecaster(facts: DataFrame):
-    """A linear model of the next day's level-relative value from its lags,
-    trained on days whose value is within the clipping range of its level."""
-    train = _ratios(_features(daily_series(facts)).where(F.col("last").isNotNull()))
-    train = train.where(F.abs(F.col("r_y")) <= RATIO_LIMIT)
-    train = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(train)
-    return LinearRegression(featuresCol="features", labelCol="r_y", regParam=1e-3,
-                            elasticNetParam=0.0, maxIter=50).fit(train)
+    """A linear model of the next day's value from its lags.
+
+    It learns from every day with a past; the Huber loss keeps glitches from
+    dominating it.
+    """
+    train = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(_features(daily_series(facts)))
+    return LinearRegression(featuresCol="features", labelCol="r_y", loss="huber", regParam=1e-4,
+                            maxIter=100).fit(train)
 
 
 def next_day_forecast(facts: DataFrame, model=None) -> DataFrame:
@@ -128,12 +117,7 @@ def next_day_forecast(facts: DataFrame, model=None) -> DataFrame:
                          F.lit(None).cast("bigint").alias("y"))
     feats = _features(days.unionByName(origin)).join(
         origin.select(*SERIES, "period"), [*SERIES, "period"], "left_semi")
-    scored = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(
-        _ratios(feats).withColumn("r_y", F.lit(0.0)))
-    pred = model.transform(scored).withColumn("forecast", F.round(F.col("prediction") * F.col("mean28")))
-    fallback = feats.select(*SERIES, "period", F.col("last").alias("_naive"))
-    out = fallback.join(pred.select(*SERIES, "period", "forecast"), [*SERIES, "period"], "left")
-    return out.join(last, SERIES).select(
-        *SERIES, "last_period", F.col("_naive").alias("last_amount"),
-        F.col("period").alias("forecast_period"),
-        F.coalesce(F.col("forecast"), F.col("_naive").cast("double")).cast("bigint").alias("forecast"))
+    scored = model.transform(VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(feats))
+    return scored.join(last, SERIES).select(
+        *SERIES, "last_period", F.col("last").alias("last_amount"), F.col("period").alias("forecast_period"),
+        F.round(F.col("prediction") * F.col("level")).cast("bigint").alias("forecast"))

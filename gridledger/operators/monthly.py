@@ -41,6 +41,13 @@ def order_monthly(monthly: DataFrame) -> DataFrame:
     return monthly.orderBy(F.asc_nulls_last("month"), F.desc_nulls_first("amount_generated"))
 
 
+def sorted_months(monthly: DataFrame) -> DataFrame:
+    """Rows laid out for a table partitioned by month: each month in one file,
+    largest totals first (NULL before them)."""
+    return (monthly.select(*MONTHLY_COLUMNS).repartitionByRange("month")
+            .sortWithinPartitions("month", F.desc_nulls_first("amount_generated")))
+
+
 def rebuild_monthly(facts: DataFrame) -> DataFrame:
     """The monthly table in its stored column order and row order."""
     return order_monthly(monthly_generation(facts)).select(*MONTHLY_COLUMNS)

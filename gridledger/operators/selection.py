@@ -69,53 +69,25 @@ def _order_cols(order: list[tuple[str, str]]) -> list[Column]:
     return [F.desc_nulls_first(c) if d == "desc" else F.asc_nulls_first(c) for c, d in order]
 
 
-TOP_K_LIMIT = 1_000_000
-
-
 def page_slice(df: DataFrame, order: list[tuple[str, str]], offset: int = 0,
-               length: int = 5000, top_k_limit: int = TOP_K_LIMIT,
-               scratch: str | None = None) -> DataFrame:
+               length: int = 5000) -> DataFrame:
     """Rows at positions ``offset <= position < offset + length`` of a fixed order.
 
-    Up to ``top_k_limit`` rows the page comes from a distributed top-k (each
-    task keeps ``offset + length`` rows).  Deeper pages number every row
-    instead: the rows are range-partitioned and sorted, tagged with
-    ``monotonically_increasing_id`` and written to ``scratch`` (a folder in
-    the shared folder), then each row's position is its partition's starting
-    offset (from one count per partition) plus its index inside the
-    partition.
+    Rows are counted per value of the leading column (the day, for a series).
+    The counts tell which values the page overlaps, and only their rows are
+    sorted and numbered, each value's on its own, however deep the page is.
     """
-    if length <= 0:
-        return df.where(F.lit(False)).withColumn("position", F.lit(0).cast("bigint"))
-    cols = _order_cols(order)
-    if offset + length <= top_k_limit:
-        top = df.orderBy(*cols).limit(offset + length)
-        numbered = top.withColumn("position", (F.row_number().over(Window.orderBy(*cols)) - 1)
-                                  .cast("bigint"))
-        return numbered.where(F.col("position") >= offset)
-    return _numbered_slice(df, cols, offset, length, scratch)
-
-
-_LOCAL_BITS = 33
-
-
-def _numbered_slice(df: DataFrame, cols, offset: int, length: int, scratch: str | None):
-    from gridledger.session import fresh_dir
-
-    spark = df.sparkSession
-    target = scratch or fresh_dir(spark, "page-slice")
-    ordered = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-    ordered.withColumn("_id", F.monotonically_increasing_id()).write.mode("overwrite").parquet(target)
-    tagged = spark.read.parquet(target)
-    part = F.shiftright("_id", _LOCAL_BITS)
-    local = F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    sizes = tagged.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_size"))
-    starts = sizes.select("_p", (F.sum("_size").over(Window.orderBy("_p")) - F.col("_size"))
-                          .alias("_start"))
-    # One row per partition of the sort, so the start offsets are broadcast.
-    out = tagged.withColumn("_p", part).join(F.broadcast(starts), "_p")
-    out = out.withColumn("position", (F.col("_start") + local).cast("bigint"))
-    return out.where(F.col("position").between(offset, offset + length - 1)).drop("_p", "_id", "_start")
+    lead, direction = order[0]
+    sizes = df.groupBy(F.col(lead).alias("_lead")).agg(F.count(F.lit(1)).alias("_size"))
+    # One row per leading value, so this window stays small.
+    before = Window.orderBy(*_order_cols([("_lead", direction)])).rowsBetween(Window.unboundedPreceding, -1)
+    met = sizes.withColumn("_start", F.coalesce(F.sum("_size").over(before), F.lit(0))).where(
+        (F.col("_start") < offset + length) & (F.col("_start") + F.col("_size") > offset))
+    rows = df.join(met, F.col(lead).eqNullSafe(F.col("_lead")))
+    place = F.row_number().over(Window.partitionBy("_lead").orderBy(*_order_cols(order)))
+    return (rows.withColumn("position", F.col("_start") + place - 1)
+            .where((F.col("position") >= offset) & (F.col("position") < offset + length))
+            .drop("_lead", "_size", "_start"))
 
 
 def series_page(facts: DataFrame, start="2021-01-01", end="2024-06-30",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.dates import ntz_as_utc_micros
-from gridledger.functions.names import parse_page_file_name, stage_name
+from gridledger.functions.names import base_name, parse_page_file_name, stage_name
 from gridledger.functions.variant import field
 from gridledger.operators.documents import frame_files, stage_documents
 from gridledger.operators.facts import record_array
@@ -30,7 +30,7 @@ def declared_total(doc: Column) -> Column:
 
 
 def _record_count(doc: Column) -> Column:
-    return F.coalesce(F.size(record_array(doc)), F.lit(0))
+    return F.coalesce(F.array_size(record_array(doc)), F.lit(0))
 
 
 def file_summary(stage: DataFrame) -> DataFrame:
@@ -167,7 +167,7 @@ def pending_stage_files(stage: DataFrame, raw: DataFrame) -> DataFrame:
     """Staged files whose name is in no raw row, flagging back-dated ones."""
     files = stage.withColumn("file_name", stage_name(F.col("path")))
     pending = files.join(_raw_names(raw), "file_name", "left_anti")
-    run_ts = parse_page_file_name(stage_name(F.col("path")))["run_ts"]
+    run_ts = parse_page_file_name(base_name(F.col("path")))["run_ts"]
     pending = pending.withColumn("run_ts", run_ts)
     day = F.lit(86_400_000_000)
     backdated = F.when(F.col("run_ts").isNotNull(),
@@ -217,7 +217,7 @@ def repeated_loads(raw: DataFrame) -> DataFrame:
 def conforming_files(stage: DataFrame) -> DataFrame:
     """file_summary rows of conforming names with run_ts and page added."""
     summary = file_summary(stage)
-    parsed = parse_page_file_name(F.col("file_name"))
+    parsed = parse_page_file_name(base_name(F.col("file_name")))
     return (summary.withColumn("_p", parsed).where(F.col("_p.conforming"))
             .withColumn("run_ts", F.col("_p.run_ts")).withColumn("page", F.col("_p.page"))
             .drop("_p"))
@@ -245,7 +245,7 @@ def run_completeness(stage: DataFrame) -> DataFrame:
 
 def unlogged_runs(stage: DataFrame, requests: DataFrame) -> DataFrame:
     """Runs that landed files but have no entry in the request log."""
-    parsed = parse_page_file_name(stage_name(F.col("path")))
+    parsed = parse_page_file_name(base_name(F.col("path")))
     files = stage.select(parsed.alias("p"), "modified_at").where(F.col("p.conforming")) \
         .select(F.col("p.run_ts").alias("run_ts"), "modified_at")
     runs = files.groupBy("run_ts").agg(F.count(F.lit(1)).cast("int").alias("files"),

@@ -7,18 +7,21 @@ a daily user runs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.functions.names import parse_page_file_name, stage_name
+from gridledger.functions.names import base_name, parse_page_file_name
 from gridledger.operators import (analytics, approx, documents, extractions, fact_quality, fetch_log,
                                   gaps, lineage, stage_audit,
                                   models, monthly, selection)
 from gridledger.operators.facts import fact_columns
 from gridledger.plans import inputs
-from gridledger.schemas import FACT_COLUMNS
+from gridledger.schemas import FACT_COLUMNS, MONTHLY_SCHEMA
 from gridledger.session import fresh_dir
 from gridledger.sources.stage import list_stage
+from gridledger.sources.tables import BATCH_COLUMN, append_batch, read_batches, read_parquet, replace_table
 
 
 def read_stage_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,8 +43,10 @@ def stage_monthly_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rebuild_monthly_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly totals over the whole fact table, in stored order."""
-    return monthly.rebuild_monthly(inputs.facts(spark, tables_dir))
+    """Monthly totals over the whole fact table, written as a new table and read back in order."""
+    target = fresh_dir(spark, "monthly")
+    replace_table(monthly.rebuild_monthly(inputs.facts(spark, tables_dir)), target)
+    return monthly.order_monthly(read_parquet(spark, target, MONTHLY_SCHEMA))
 
 
 def monthly_generation_by_timezone(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +62,7 @@ def list_stage_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_file_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run start time and page number recovered from each staged file's name."""
     st = inputs.stage(spark, tables_dir)
-    parsed = parse_page_file_name(stage_name(F.col("path")))
+    parsed = parse_page_file_name(base_name(F.col("path")))
     return st.select("path", parsed["run_ts"].alias("run_ts"), parsed["page"].alias("page"),
                      parsed["conforming"].alias("conforming"))
 
@@ -275,14 +280,17 @@ def request_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_records(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Every staged record breaking the record rules, one row per issue.
 
-    The issue rows are written to a quarantine table (a fresh folder under the
-    shared folder unless ``quarantine`` is given) and returned read back;
-    validation only flags records, the facts keep them.
+    The issue rows are written as one batch of a quarantine table (a fresh
+    folder under the shared folder unless ``quarantine`` is given), and this
+    run's batch is returned read back; validation only flags records, the facts
+    keep them.
     """
     target = quarantine or fresh_dir(spark, "quarantine")
     issues = stage_audit.validate_records(inputs.stage(spark, tables_dir))
-    issues.write.mode("append").parquet(target)
-    return spark.read.schema(issues.schema).parquet(target)
+    run = uuid.uuid4().hex
+    append_batch(issues, target, run)
+    return (read_batches(spark, target, issues.schema, keep_batch=True)
+            .where(F.col(BATCH_COLUMN) == run).drop(BATCH_COLUMN))
 
 
 # --- models ------------------------------------------------------------------------

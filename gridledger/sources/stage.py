@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridledger.functions.names import base_name
 from gridledger.schemas import STAGE_SCHEMA
 from gridledger.sources.tables import read_parquet, stream_parquet
 
@@ -21,16 +22,18 @@ BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType())])
 
 
-def decoded_path(path_col: str = "path"):
-    """File URIs are URL-encoded; decode them, keeping a literal '+'."""
-    return F.url_decode(F.replace(F.col(path_col), F.lit("+"), F.lit("%2B")))
+def staged_path(path_col: str = "path"):
+    """A folder's file as ``stage/<name>``.  File URIs are URL-encoded; decode
+    them, keeping a literal '+'."""
+    decoded = F.url_decode(F.replace(F.col(path_col), F.lit("+"), F.lit("%2B")))
+    return F.concat(F.lit("stage/"), base_name(decoded))
 
 
 def read_stage_folder(spark: SparkSession, stage_dir: str, glob: str = "*.json") -> DataFrame:
     """Staged JSON files of a folder, whole, with their modification times."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .load(stage_dir))
-    return files.select(decoded_path().alias("path"),
+    return files.select(staged_path().alias("path"),
                         F.col("modificationTime").alias("modified_at"),
                         F.decode("content", "UTF-8").alias("content"))
 
@@ -43,7 +46,7 @@ def stream_stage_folder(spark: SparkSession, stage_dir: str, glob: str = "*.json
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(stage_dir)
-    return files.select(decoded_path().alias("path"),
+    return files.select(staged_path().alias("path"),
                         F.col("modificationTime").alias("modified_at"),
                         F.decode("content", "UTF-8").alias("content"))
 
@@ -84,9 +87,10 @@ def read_stage_table(spark: SparkSession, path: str) -> DataFrame:
     return balance(read_parquet(spark, path, STAGE_SCHEMA))
 
 
-def stream_stage_table(spark: SparkSession, path: str) -> DataFrame:
+def stream_stage_table(spark: SparkSession, path: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """A stage table read as a stream: each new Parquet file brings new rows."""
-    return stream_parquet(spark, path, STAGE_SCHEMA)
+    return stream_parquet(spark, path, STAGE_SCHEMA, max_files_per_trigger)
 
 
 def list_stage(stage: DataFrame) -> DataFrame:

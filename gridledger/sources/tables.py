@@ -45,12 +45,15 @@ def _with_partitions(schema: T.StructType, partition_cols: dict[str, T.DataType]
 
 
 def append_batch(df: DataFrame, path: str, batch_id: str,
-                 partition_by: dict[str, object] | None = None) -> None:
+                 partition_by: dict[str, object] | None = None, extend: bool = False) -> None:
     """Write ``df`` as batch ``batch_id`` of the table at ``path``.
 
     Rewriting the same batch id replaces that batch only (dynamic partition
-    overwrite), which makes replays idempotent.  ``partition_by`` maps extra
-    partition columns to the expressions that fill them (e.g. the month).
+    overwrite), which makes replays idempotent.  With ``extend`` the rows join
+    those the batch already has: a table that is read as a stream must keep its
+    files, because readers take rewritten ones for new rows.  ``partition_by``
+    maps extra partition columns to the expressions that fill them (e.g. the
+    month).
     """
     partition_by = partition_by or {}
     out = df
@@ -62,7 +65,7 @@ def append_batch(df: DataFrame, path: str, batch_id: str,
         # are merged and a hot partition is split, instead of one file per
         # partition value per task.
         out = out.hint("rebalance", *partition_by.keys())
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.write.mode("append" if extend else "overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by.keys(), BATCH_COLUMN).parquet(path))
     # The commit log gets the batch id only once its rows are in place.
     spark = df.sparkSession

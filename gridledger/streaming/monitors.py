@@ -86,7 +86,7 @@ def stream_file_arrivals(spark: SparkSession, stage_stream: DataFrame, out: str,
                                 F.octet_length("content").cast("bigint").alias("_bytes"))
     framed = frame_files(files)
     records = F.aggregate("documents", F.lit(0).cast("bigint"),
-                          lambda acc, d: acc + F.coalesce(F.size(record_array(d)), F.lit(0)))
+                          lambda acc, d: acc + F.coalesce(F.array_size(record_array(d)), F.lit(0)))
     per_file = framed.select("modified_at", "_bytes", records.alias("records"))
     hourly = per_file.groupBy(F.window("modified_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("files"), F.sum("_bytes").alias("bytes"),

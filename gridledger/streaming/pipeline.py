@@ -8,8 +8,9 @@
   is rebuilt whenever it does not reflect the current facts, and a marker of
   the facts it reflects is written last.
 
-Every write is one batch of a ``batch_id``-partitioned table; a micro-batch
-replayed after a failure rewrites its own batch, so nothing is duplicated.
+Every write is one batch of a ``batch_id``-partitioned table.  A micro-batch
+replayed after a failure rewrites its own facts; raw rows it wrote stay, since
+the consumer may have read them.  So nothing is duplicated.
 Existing tables can be adopted as read-only history (``raw_history``,
 ``fact_history``) without copying them.
 """
@@ -26,7 +27,7 @@ from gridledger.functions.dates import month_of
 from gridledger.functions.names import stage_name
 from gridledger.operators.documents import stage_documents
 from gridledger.operators.facts import raw_to_facts
-from gridledger.operators.monthly import monthly_generation, rebuild_monthly
+from gridledger.operators.monthly import monthly_generation, sorted_months
 from gridledger.schemas import FACT_COLUMNS, FACT_SCHEMA, MONTHLY_COLUMNS, MONTHLY_SCHEMA, RAW_SCHEMA
 from gridledger.sources import fs
 from gridledger.sources.stage import balance, stream_stage_folder, stream_stage_table
@@ -131,7 +132,7 @@ def facts_fingerprint(spark: SparkSession, t: PipelineTables) -> str:
 def _stage_stream(spark: SparkSession, t: PipelineTables) -> DataFrame:
     if t.stage_format == "files":
         return stream_stage_folder(spark, t.stage, max_files_per_trigger=t.max_files_per_trigger)
-    return stream_stage_table(spark, t.stage)
+    return stream_stage_table(spark, t.stage, t.max_files_per_trigger)
 
 
 NAME_INDEX = "_names"
@@ -146,13 +147,13 @@ def _name_day(name):
 
 
 def new_stage_rows(spark: SparkSession, files: DataFrame, t: PipelineTables,
-                   exclude_batch: str | None = None) -> DataFrame:
+                   exclude_batch: str | None = None, written: DataFrame | None = None) -> DataFrame:
     """Raw rows of the files whose name no loaded raw row carries.
 
     Loaded names live in a small index beside the raw table (one row per
     file, partitioned by the run date in the name), so a batch reads only the
-    index partitions of the days its names carry; the batch's own id is left
-    out so a replay sees the names as new again.
+    index partitions of the days its names carry.  A replay leaves the batch's
+    own id out of the index and passes the names it has ``written`` instead.
     """
     named = files.withColumn("file_name", stage_name(F.col("path")))
     first = Window.partitionBy("file_name").orderBy("modified_at", "path")
@@ -165,6 +166,8 @@ def new_stage_rows(spark: SparkSession, files: DataFrame, t: PipelineTables,
     if exclude_batch is not None:
         index = index.where(F.col(BATCH_COLUMN) != exclude_batch)
     loaded = index.select("file_name")
+    if written is not None:
+        loaded = loaded.unionByName(written)
     for p in t.raw_history:
         loaded = loaded.unionByName(read_parquet(spark, p, RAW_SCHEMA).select("file_name"))
     seen = loaded.join(batch_names, "file_name", "left_semi").distinct()
@@ -173,17 +176,26 @@ def new_stage_rows(spark: SparkSession, files: DataFrame, t: PipelineTables,
 
 
 def ingest_new_files(spark: SparkSession, t: PipelineTables) -> RunStats:
-    """Append to the raw table, once each, the staged files not loaded before."""
+    """Append to the raw table, once each, the staged files not loaded before.
+
+    A replayed batch keeps the raw rows it wrote before the stop, which may
+    have been consumed since, and adds only files that are missing.  One task
+    writes all documents of a file, so a file is there in whole or not at all.
+    """
     stats = RunStats()
     checkpoint = t.ingest_checkpoint
 
     def load(batch: DataFrame, epoch_id: int) -> None:
         tag = batch_tag(spark, checkpoint, epoch_id)
-        rows = new_stage_rows(spark, balance(batch), t, exclude_batch=tag)
-        append_batch(rows.withColumn("loaded_at", F.current_timestamp()), t.raw, tag)
-        names = read_batches(spark, t.raw, RAW_SCHEMA, keep_batch=True).where(
-            F.col(BATCH_COLUMN) == tag).select("file_name").distinct()
-        append_batch(names, f"{t.raw}/{NAME_INDEX}", tag, {"name_day": _name_day(F.col("file_name"))})
+
+        def written() -> DataFrame:
+            return read_batches(spark, t.raw, RAW_SCHEMA, keep_batch=True).where(
+                F.col(BATCH_COLUMN) == tag).select("file_name").distinct()
+
+        replayed = fs.exists(spark, f"{t.raw}/{BATCH_COLUMN}={tag}")
+        rows = new_stage_rows(spark, balance(batch), t, exclude_batch=tag, written=written() if replayed else None)
+        append_batch(rows.withColumn("loaded_at", F.current_timestamp()), t.raw, tag, extend=True)
+        append_batch(written(), f"{t.raw}/{NAME_INDEX}", tag, {"name_day": _name_day(F.col("file_name"))})
         stats.batches += 1
         stats.tags.append(tag)
 
@@ -224,7 +236,7 @@ def rebuild_monthly_table(spark: SparkSession, t: PipelineTables, force: bool =
     if not force and read_marker(spark, t.monthly_marker) == current:
         return False
     write_marker(spark, t.monthly_marker, _PENDING)
-    replace_table(rebuild_monthly(read_facts(spark, t)), t.monthly, partition_by=("month",))
+    replace_table(sorted_months(monthly_generation(read_facts(spark, t))), t.monthly, partition_by=("month",))
     write_marker(spark, t.monthly_marker, current)
     return True
 
@@ -283,7 +295,6 @@ def refresh_touched_months(spark: SparkSession, t: PipelineTables) -> list:
     if not months:
         return []
     write_marker(spark, t.monthly_marker, _PENDING)
-    part = monthly_generation(read_facts(spark, t, months))
-    replace_partitions(part.select(*MONTHLY_COLUMNS), t.monthly, ("month",))
+    replace_partitions(sorted_months(monthly_generation(read_facts(spark, t, months))), t.monthly, ("month",))
     write_marker(spark, t.monthly_marker, facts_fingerprint(spark, t))
     return months

@@ -33,4 +33,4 @@ def test_forecast_beats_naive_on_held_out_days(spark, data_root):
         F.expr("percentile(abs(last_amount - y), 0.5)").alias("naive"),
         F.count(F.lit(1)).alias("n")).first()
     assert err.n > 20
-    assert err.model <= 1.1 * err.naive
+    assert err.model < err.naive

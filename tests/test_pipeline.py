@@ -4,13 +4,16 @@ All page contents below are made up for the tests.
 """
 
 import datetime as dt
+import glob
 import json
 import os
 import tempfile
 import time
 
+import pyarrow.parquet as pq
 import pytest
 
+from gridledger.streaming import pipeline
 from gridledger.streaming.pipeline import (PipelineTables, consume_new_rows, ingest_new_files,
                                            read_facts, read_monthly, read_raw, run_pipeline)
 
@@ -110,6 +113,35 @@ def test_golden_pages_and_incremental_runs(spark, tables):
     assert sorted(tuple(r) for r in read_monthly(spark, t).collect()) == full
 
 
+def test_rows_consumed_before_a_replay_are_not_consumed_again(spark, tables, monkeypatch):
+    """Ingest stops after writing raw rows, a refresh consumes them, then all runs again."""
+    write = pipeline.append_batch
+
+    def stop_at_the_index(df, path, *args, **kwargs):
+        if path.endswith(pipeline.NAME_INDEX):
+            raise RuntimeError("stopped")
+        write(df, path, *args, **kwargs)
+
+    land(tables.stage, "2024-02-01_16-10-00_0.json", PAGE_A)
+    with monkeypatch.context() as patch:
+        patch.setattr(pipeline, "append_batch", stop_at_the_index)
+        with pytest.raises(Exception, match="stopped"):
+            ingest_new_files(spark, tables)
+    pipeline.refresh(spark, tables)
+    assert counts(spark, tables) == (1, 4)
+    run_pipeline(spark, tables)
+    assert counts(spark, tables) == (1, 4)
+
+
+def test_stored_months_are_in_order(spark, tables):
+    values = [5, None, 70, -3, 20]
+    land(tables.stage, "2024-02-01_16-10-00_0.json",
+         [record("2024-01-31", f"F{i}", "Fuel", "Eastern", v) for i, v in enumerate(values)])
+    run_pipeline(spark, tables)
+    (part,) = glob.glob(f"{tables.monthly}/month=2024-01-01/*.parquet")
+    assert pq.ParquetFile(part).read().column("amount_generated").to_pylist() == [None, 70, 20, 5, -3]
+
+
 def test_replayed_batch_is_not_duplicated(spark, tables):
     """Rewriting a batch id replaces that batch instead of adding rows."""
     from gridledger.sources.tables import append_batch, read_batches

@@ -131,11 +131,17 @@ def test_line_mode_reader_and_outer_arrays(spark, tmp_path):
     assert got == [("a+b c.json", 1), ("a+b c.json", 2), ("d.json", 3), ("d.json", 4)]
 
 
-def test_deep_page_numbering_matches_top_k(spark):
-    rows = [(i % 17, (i * 7919) % 101) for i in range(3000)]  # repeats on purpose
+def test_pages_equal_slices_of_the_sorted_rows(spark):
+    rows = [(None if i % 17 == 3 else i % 17, (i * 7919) % 101) for i in range(3000)]  # repeats on purpose
     df = spark.createDataFrame(rows, "a int, b int").repartition(7)
-    order = [("a", "desc"), ("b", "asc")]
-    top = page_slice(df, order, offset=1200, length=900).orderBy("position").collect()
-    deep = page_slice(df, order, offset=1200, length=900, top_k_limit=0).orderBy("position").collect()
-    assert [(r.position, r.a, r.b) for r in top] == [(r.position, r.a, r.b) for r in deep]
-    assert [r.position for r in deep] == list(range(1200, 2100))
+    want = sorted(rows, key=lambda r: (r[0] is not None, -(r[0] or 0), r[1]))
+    for offset, length in [(0, 10), (1200, 900), (2950, 100), (5000, 5)]:
+        got = page_slice(df, [("a", "desc"), ("b", "asc")], offset, length).orderBy("position").collect()
+        assert [(r.position, (r.a, r.b)) for r in got] == list(enumerate(want))[offset:offset + length]
+
+
+def test_names_keep_the_folders_inside_the_stage(spark):
+    from gridledger.functions.names import base_name, stage_name
+    df = spark.createDataFrame([("stage/a/x.json",), ("stage/x.json",), ("b/stage/x.json",)], "path string")
+    got = [tuple(r) for r in df.select(stage_name(F.col("path")), base_name(F.col("path"))).collect()]
+    assert got == [("a/x.json", "x.json"), ("x.json", "x.json"), ("b/stage/x.json", "x.json")]
