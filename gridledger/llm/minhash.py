@@ -7,14 +7,20 @@ over its shingles; classes that agree in all minima of a band meet in a
 bucket.  Two documents are linked if at least 85 % of their joint shingles are
 in both, which is checked on the full sets.
 
-Inside a bucket, not all pairs are compared.  The components met there elect
-one class each, and one of these is compared with the rest; a few elections
-with other seeds merge even large groups.  What is then still apart in a
-bucket is compared in full: every class outside the bucket's largest component
-with the classes of other components.  So no link between components is lost,
-and links inside one are not needed.  The chance that all bands miss a pair of
-85 % similarity is below 1 in 100,000.  Components are joined by alternating
-large-star and small-star steps.
+Inside a bucket, not all pairs are compared.  Each component met there sends the
+class nearest to the middle of its copies, the one with the smallest share of
+shingles that no other class has, and all of these are compared with the nearest
+one of the bucket.  That joins most copies to a common original.
+
+What is still apart is compared by rare shingles.  Two linked sets share so many
+shingles that the rarest shared one stands near the front of both, if each is
+sorted by how many classes hold a shingle.  How near follows from the two sizes.
+So only these fronts are joined, and only between components.  Copies that differ from
+their original in too many places have nothing but their own changes there,
+so even a large group of them makes few pairs, and no link is lost.
+
+The chance that no band shows a pair of 85 % similarity is below 1 in 100,000.
+Components are joined by alternating large-star and small-star steps.
 
 Null and empty texts have no shingles and are linked with nothing.  Rows equal
 in text are one class, also under a null ``doc_id``.  Columns other than
@@ -27,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridledger.llm.arrays import pieces, text_buffer
@@ -41,8 +47,6 @@ SIMILAR = 85
 #: Pairs whose signatures agree in fewer minima are not compared in full; at 85 % similarity
 #: the expected number is 85 and this lies seven standard deviations below it.
 LEAST_AGREEING = 60
-#: Elections before the classes that are still apart are compared in full.
-ELECTIONS = 3
 
 _random = np.random.default_rng(17)
 BYTE_VALUES = _random.integers(0, 1 << 63, 256, np.uint64)
@@ -122,6 +126,16 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(signs, pa.binary())], names=["doc_id", "body", "node", "n_shingles", "signature"])
 
 
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each class, with the size of its set."""
+    for batch in pieces(batches):
+        sets = shingle_sets(batch.column("text"))
+        sizes = np.array([len(s) for s in sets], np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(batch.column("node").to_numpy(), sizes)), pa.array(np.concatenate(sets).view(np.int64)),
+             pa.array(np.repeat(sizes, sizes))], names=["node", "bucket", "size"])
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose full sets are similar enough."""
     for batch in pieces(batches):
@@ -166,21 +180,44 @@ def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
     return rows.select(F.least(a, b).alias("u"), F.greatest(a, b).alias("v")).distinct()
 
 
-def _elected(placed: DataFrame, turn: int) -> DataFrame:
-    """One class of each component in a bucket, paired with the first one elected there."""
-    met = placed.groupBy("bucket", "root").agg(
-        F.min(F.struct(F.xxhash64(F.lit(turn), "node").alias("order"), "node")).alias("one"))
+def _fronts(texts: DataFrame) -> DataFrame:
+    """The rarest shingles of each class, as far as a link can depend on them.
+
+    ``at`` is the place of the shingle (``bucket``) in the set of ``size``, rarest first, and
+    ``own`` the share of shingles that no other class has.  These come first and are left out.
+    A class without a row here has no link.
+    """
+    shingles = texts.select("node", "text").mapInArrow(_shingled, "node long, bucket long, size long")
+    shared = shingles.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    node = Window.partitionBy("node")
+    own = F.col("size") - F.count("*").over(node)
+    return (shingles.join(shared, "bucket")
+            .select("node", "bucket", "size", (own / F.col("size")).alias("own"),
+                    (own + F.row_number().over(node.orderBy("n", "bucket")) - 1).alias("at"))
+            .where(f"100 * (size - at) >= {SIMILAR} * size"))
+
+
+def _elected(placed: DataFrame) -> DataFrame:
+    """The middle class of each component in a bucket, paired with that of the whole bucket."""
+    met = placed.groupBy("bucket", "root").agg(F.min(F.struct("own", "node")).alias("one"))
     hubs = met.groupBy("bucket").agg(F.min("one").alias("hub"), F.count("*").alias("n")).where("n > 1")
     return _pairs(met.join(hubs, "bucket").where("one.node <> hub.node"), "one.node", "hub.node")
 
 
 def _apart(placed: DataFrame) -> DataFrame:
-    """Classes outside a bucket's largest component, paired with those of other components there."""
+    """Classes of different components that share a shingle near enough to the front of both.
+
+    In each bucket, the classes outside its largest component are paired with the others.
+    """
     sizes = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("k")).where("k > 1")
-    open_buckets = stored(placed.join(largest.select("bucket", F.col("most.root").alias("main")), "bucket"), "apart")
-    outside = open_buckets.where("root <> main").select("bucket", F.col("node").alias("x"), F.col("root").alias("rx"))
-    return _pairs(outside.join(open_buckets, "bucket").where("rx <> root"), "x", "node")
+    open_buckets = stored(placed.join(largest.select("bucket", F.col("most.root").alias("main")), "bucket")
+                          .select("bucket", "node", "root", "main", "size", (F.col("size") - F.col("at")).alias("rest")), "apart")
+    outside = open_buckets.where("root <> main").select(
+        "bucket", *[F.col(c).alias(f"{c}_x") for c in ("node", "root", "size", "rest")])
+    # From these places on, both sets must still hold all the shingles that a link takes.
+    near = f"{100 + SIMILAR} * least(rest, rest_x) >= {SIMILAR} * (size + size_x)"
+    return _pairs(outside.join(open_buckets, "bucket").where("root_x <> root").where(near), "node_x", "node")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -211,10 +248,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Texts and signatures of the classes that meet another one.
     texts = stored(classes.join(members, "node").join(
         docs.select(body, "text").dropDuplicates(["body"]), "body").select("node", "signature", "text"), "candidates")
+    fronts = stored(_fronts(texts), "fronts")
+    bands = bands.join(fronts.select("node", "own").distinct(), "node")
     roots = stored(members.withColumn("root", F.col("node")), "roots")
-    for turn in range(ELECTIONS + 1):
-        placed = bands.join(roots, "node")
-        pairs = _elected(placed, turn) if turn < ELECTIONS else _apart(placed)
+    for buckets, paired in ((bands, _elected), (fronts, _elected), (fronts, _apart)):
+        pairs = paired(buckets.join(roots, "node"))
         links = _similar(pairs, texts)
         if not links.isEmpty():
             known = links.join(roots.toDF("u", "ru"), "u").join(roots.toDF("v", "rv"), "v")
