@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from gridledger.llm import minhash
 from gridledger.llm.common import LOWER, UPPER
 
@@ -57,3 +59,15 @@ def test_stars_reach_the_least_node_of_a_chain(spark):
     chain = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (103, 101), (7, 7)]
     got = dict(tuple(r) for r in minhash.components(spark.createDataFrame(chain, "u long, v long")).collect())
     assert got == {i: 1 for i in range(2, 61)} | {101: 100, 103: 100}
+
+
+def test_far_copies_of_one_text_are_not_compared_with_each_other(spark):
+    rng, original = random.Random(3), [f"w{i}" for i in range(150)]
+    rows = []
+    for node in range(80):
+        copy = list(original)
+        for at in rng.sample(range(5, 150, 10), 8):
+            copy[at] = f"new{node}x{at}"
+        rows.append((node, " ".join(copy)))
+    fronts = minhash._fronts(spark.createDataFrame(rows, "node long, text string"))
+    assert minhash._apart(fronts.withColumn("root", F.col("node"))).count() == 0
