@@ -13,6 +13,14 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme; without one it lies on the cluster's default file system."""
+    if "://" in path:
+        return path
+    fs, hpath = _fs_and_path(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
