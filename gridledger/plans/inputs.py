@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.schemas import (FACT_SCHEMA, FETCH_ATTEMPT_SCHEMA, FETCH_REQUEST_SCHEMA,
-                                RAW_SCHEMA, STAGE_SCHEMA)
+from gridledger.schemas import (FACT_SCHEMA, FEED_RESPONSE_SCHEMA, FETCH_ATTEMPT_SCHEMA,
+                                FETCH_REQUEST_SCHEMA, RAW_SCHEMA, STAGE_SCHEMA)
 from gridledger.session import table_path
 from gridledger.sources.stage import read_stage_table
 from gridledger.sources.tables import read_parquet
@@ -15,9 +15,11 @@ RAW = "raw_docs"
 FACTS = "generation_facts"
 REQUESTS = "fetch_requests"
 ATTEMPTS = "fetch_attempts"
+RESPONSES = "feed_responses"
 
 SCHEMAS = {STAGE: STAGE_SCHEMA, RAW: RAW_SCHEMA, FACTS: FACT_SCHEMA,
-           REQUESTS: FETCH_REQUEST_SCHEMA, ATTEMPTS: FETCH_ATTEMPT_SCHEMA}
+           REQUESTS: FETCH_REQUEST_SCHEMA, ATTEMPTS: FETCH_ATTEMPT_SCHEMA,
+           RESPONSES: FEED_RESPONSE_SCHEMA}
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +46,7 @@ def requests(spark, tables_dir):
 
 def attempts(spark, tables_dir):
     return read(spark, tables_dir, ATTEMPTS)
+
+
+def responses(spark, tables_dir):
+    return read(spark, tables_dir, RESPONSES)

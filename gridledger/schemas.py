@@ -73,6 +73,14 @@ FETCH_REQUEST_SCHEMA = T.StructType([
     T.StructField("probe_total", T.LongType()),
 ])
 
+FEED_RESPONSE_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("page_offset", T.LongType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 FETCH_ATTEMPT_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("page_offset", T.LongType()),
