@@ -229,10 +229,10 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                   .select("u", "v", "text", "other").mapInArrow(_compared, "u long, v long"), "similar")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``body`` (a hash of the text), ``n_shingles`` and ``component_id`` of every document.
+def _rooted(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``body`` (a hash of the text), ``n_shingles`` and ``root`` of every document.
 
-    ``component_id`` is the smallest ``doc_id`` among all documents reachable over links.
+    Documents with words have the same ``root`` if they are reachable over links.
     """
     body = F.xxhash64("text").alias("body")
     signed = stored(docs.select("doc_id", body, "text").mapInArrow(
@@ -259,8 +259,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             joined = components(known.select(F.col("ru").alias("u"), F.col("rv").alias("v"))).toDF("root", "top")
             roots = stored(roots.join(joined, "root", "left").select("node", F.coalesce("top", "root").alias("root")),
                            "roots")
-    named = signed.select("doc_id", "body", "node", "n_shingles").join(roots, "node", "left").withColumn(
-        "root", F.coalesce("root", "node"))
+    return signed.select("doc_id", "body", "node", "n_shingles").join(roots, "node", "left").select(
+        "doc_id", "body", "n_shingles", F.coalesce("root", "node").alias("root"))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``body`` (a hash of the text), ``n_shingles`` and ``component_id`` of every document.
+
+    ``component_id`` is the smallest ``doc_id`` among all documents reachable over links.
+    """
+    named = _rooted(docs)
     least = named.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
     return named.join(least, "root", "left").select(
         "doc_id", "body", "n_shingles",
@@ -268,15 +276,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each group: the one with the smallest ``doc_id``.
+    """One document of each group: the one with the smallest ``doc_id``, then the least text hash.
 
-    Documents without words are all kept, except for repeats of one row.
+    A null ``doc_id`` comes last.  Documents without words are all kept, except for repeats of one row.
     """
-    body = F.xxhash64("text")
-    chosen = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    chosen = chosen.groupBy("doc_id").agg(F.min("body").alias("body")).toDF("_doc", "_body")
-    return (docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_doc")) & (body == F.col("_body")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    rooted = _rooted(docs)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "body")
+    chosen = (rooted.where("n_shingles > 0").groupBy("root").agg(F.min(row).alias("row")).select("row.doc_id", "row.body")
+              .unionAll(rooted.where("n_shingles = 0").select("doc_id", "body")).toDF("_doc", "_chosen"))
+    docs = docs.withColumn("_body", F.xxhash64("text"))
+    return (docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_body") == F.col("_chosen")), "left_semi")
+            .dropDuplicates(["doc_id", "_body"]).drop("_body"))
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

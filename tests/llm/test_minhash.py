@@ -55,6 +55,17 @@ def test_components_match_all_pairs(spark, odd_docs, odd_rows, no_docs):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(want - {None})
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d, e = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcde")
+    rows = [(None, a), (None, a), (None, a + " more"), (None, b), (None, c), (7, c), (5, d), (5, e), (5, e), (6, e),
+            (None, None), (None, None), (None, " "), (8, ""), (9, "")]
+    kept = minhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = Counter((r.doc_id, r.text) for r in kept)
+    firsts = [t for t in (a, a + " more") if got[None, t]]
+    assert len(firsts) == 1
+    assert got == Counter([(None, firsts[0]), (None, b), (7, c), (5, d), (5, e), (None, None), (None, " "), (8, ""), (9, "")])
+
+
 def test_stars_reach_the_least_node_of_a_chain(spark):
     chain = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (103, 101), (7, 7)]
     got = dict(tuple(r) for r in minhash.components(spark.createDataFrame(chain, "u long, v long")).collect())
