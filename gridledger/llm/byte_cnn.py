@@ -182,8 +182,14 @@ def predict(docs: DataFrame, net: Network | None) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, max_docs: int = MAX_DOCS) -> DataFrame:
-    """The documents whose language can be named; texts without letters go."""
-    return predict(docs, fit(docs, max_docs)).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """The documents whose language can be named; texts without letters go.
+
+    If no document is marked, there is nothing to learn from, and all texts with letters stay.
+    """
+    net = fit(docs, max_docs)
+    if net is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return predict(docs, net).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
 def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:

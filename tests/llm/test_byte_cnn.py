@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from gridledger.llm import byte_cnn
 
@@ -39,3 +40,10 @@ def test_odd_rows(odd_docs, odd_rows, no_docs):
     assert byte_cnn.fit(no_docs) is None
     assert {r.lang_pred for r in byte_cnn.predict(odd_docs, None).collect()} == {"und"}
     assert byte_cnn.keep_identified(odd_docs).columns == odd_docs.columns
+
+
+def test_without_marks_all_texts_with_letters_stay(odd_docs, odd_rows):
+    kept = byte_cnn.keep_identified(odd_docs.withColumn("lang", F.lit(None).cast("string")))
+    assert kept.columns == odd_docs.columns
+    want = [r[1] for r in odd_rows if any(c.isalpha() for c in r[1] or "")]
+    assert want and sorted(r.text for r in kept.collect()) == sorted(want)
