@@ -3,17 +3,15 @@
 Each query runs in update mode and appends the groups it changed to an
 emission table (one ``batch_id`` partition per micro-batch, replay-safe).
 The current value of a group is its latest emission.  No watermark is set:
-late rows are never dropped, and state holds one entry per group (a month
-and series, an hour, a ten-minute window), which the calendar bounds.
+late rows are never dropped, and state holds one entry per group: a month
+and series, an hour, or a page with the ten-minute window of its attempts.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from gridledger.functions.dates import month_of
 from gridledger.operators.documents import frame_files
@@ -102,12 +100,11 @@ def file_arrivals(spark: SparkSession, out: str) -> DataFrame:
 
 # --- fetch attempts -------------------------------------------------------------------
 
-ATTEMPT_MONITOR_SCHEMA = T.StructType([
+PAGE_ATTEMPTS_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("status_class", T.StringType()),
-    T.StructField("attempts", T.LongType()), T.StructField("pages", T.LongType())])
-
-_STATE_SCHEMA = T.StructType([T.StructField("attempts", T.LongType()),
-                              T.StructField("pages", T.ArrayType(T.StringType()))])
+    T.StructField("request_id", T.LongType()), T.StructField("page_offset", T.LongType()),
+    T.StructField("attempts", T.LongType())])
+PAGE_ATTEMPTS_KEYS = ["window_start", "status_class", "request_id", "page_offset"]
 
 
 def status_class(status: Column) -> Column:
@@ -116,37 +113,22 @@ def status_class(status: Column) -> Column:
             .otherwise("5xx"))
 
 
-def _count_window(key, batches, state):
-    """Per (window, status class): attempts so far and the distinct pages seen.
-    The page set of one ten-minute window is small, so it lives in state."""
-    if state.exists:
-        attempts, pages = state.get
-        pages = set(pages)
-    else:
-        attempts, pages = 0, set()
-    for pdf in batches:
-        attempts += len(pdf)
-        pages.update(pdf["page_key"].tolist())
-    state.update((attempts, sorted(pages)))
-    yield pd.DataFrame({"window_start": [key[0]], "status_class": [key[1]],
-                        "attempts": [attempts], "pages": [len(pages)]})
-
-
 def stream_attempt_monitor(spark: SparkSession, attempts_stream: DataFrame, out: str,
                            checkpoint: str) -> RunStats:
-    """Attempts and distinct pages per ten-minute window and status class."""
+    """Attempts per ten-minute window, status class and page, so that a busy window is many small groups."""
     rows = attempts_stream.select(
         F.window("attempted_at", "10 minutes").start.alias("window_start"),
         status_class(F.col("http_status")).alias("status_class"),
-        F.concat_ws(":", F.col("request_id").cast("string"),
-                    F.col("page_offset").cast("string")).alias("page_key"))
-    counted = rows.groupBy("window_start", "status_class").applyInPandasWithState(
-        _count_window, ATTEMPT_MONITOR_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        "request_id", "page_offset")
+    counted = rows.groupBy(*PAGE_ATTEMPTS_KEYS).agg(F.count(F.lit(1)).alias("attempts"))
     return _emit(spark, counted, out, checkpoint)
 
 
 def attempt_monitor(spark: SparkSession, out: str) -> DataFrame:
-    return current_values(spark, out, ATTEMPT_MONITOR_SCHEMA, ["window_start", "status_class"])
+    """Attempts and distinct pages per ten-minute window and status class."""
+    pages = current_values(spark, out, PAGE_ATTEMPTS_SCHEMA, PAGE_ATTEMPTS_KEYS)
+    return pages.groupBy("window_start", "status_class").agg(
+        F.sum("attempts").alias("attempts"), F.count(F.lit(1)).alias("pages"))
 
 
 # DuckDB statement of the attempt monitor's final result (attempt log fetch_attempts).

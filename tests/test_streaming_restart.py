@@ -1,5 +1,6 @@
 """Streaming jobs stopped and restarted part-way give the one-run result."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,7 +10,7 @@ import pytest
 from gridledger.operators.monthly import monthly_generation
 from gridledger.operators.facts import raw_to_facts
 from gridledger.plans import incremental
-from gridledger.schemas import RAW_SCHEMA, STAGE_SCHEMA
+from gridledger.schemas import FETCH_ATTEMPT_SCHEMA, RAW_SCHEMA, STAGE_SCHEMA
 from gridledger.sources.tables import stream_parquet
 from gridledger.streaming import monitors, upsert
 
@@ -53,3 +54,14 @@ def test_monthly_totals_survive_restart(spark, tiny_dir, work):
     raw = spark.read.schema(RAW_SCHEMA).parquet(os.path.join(tiny_dir, "raw_docs.parquet"))
     exp = sorted((tuple(r) for r in monthly_generation(raw_to_facts(raw)).collect()), key=repr)
     assert got == exp
+
+
+def test_attempts_are_counted_by_page_across_restarts(spark, work):
+    at = dt.datetime(2024, 2, 1, 16, 11, tzinfo=dt.timezone.utc)
+    for rows in ([(1, 0, 1, 500), (1, 0, 2, 500), (1, 5, 1, 200)], [(1, 0, 3, 500), (2, 0, 1, 500), (2, 5, 1, None)]):
+        spark.createDataFrame([(*r, None, at) for r in rows], FETCH_ATTEMPT_SCHEMA).write.mode("append").parquet(f"{work}/log")
+        monitors.stream_attempt_monitor(spark, stream_parquet(spark, f"{work}/log", FETCH_ATTEMPT_SCHEMA), f"{work}/out",
+                                        f"{work}/checkpoint")
+    got = {r.status_class: (r.attempts, r.pages) for r in monitors.attempt_monitor(spark, f"{work}/out").collect()}
+    assert got == {"5xx": (4, 2), "2xx": (1, 1), "connection": (1, 1)}
+    assert {"request_id", "page_offset"} <= set(spark.read.parquet(f"{work}/out").columns)
