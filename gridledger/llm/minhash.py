@@ -36,7 +36,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridledger.llm.arrays import pieces, text_buffer
+from gridledger.llm.arrays import find_words, pieces, scrambled, text_buffer
 from gridledger.llm.common import stored
 from gridledger.session import table_path
 
@@ -49,55 +49,30 @@ SIMILAR = 85
 LEAST_AGREEING = 60
 
 _random = np.random.default_rng(17)
-BYTE_VALUES = _random.integers(0, 1 << 63, 256, np.uint64)
+_values = _random.integers(0, 1 << 63, 256, np.uint64)
 PLACES = _random.integers(0, 1 << 62, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
 SLOPES = _random.integers(0, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 OFFSETS = _random.integers(0, 1 << 63, HASHES, np.uint64)
-SPACES = np.zeros(256, bool)
-SPACES[[9, 10, 11, 12, 13, 32]] = True
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
-
-
-def _scrambled(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values evenly (a bijection)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+#: Values of bytes in words, the same for A-Z and a-z, and 0 for white space.
+BYTE_VALUES = _values.copy()
+BYTE_VALUES[65:91] = _values[97:123]
+BYTE_VALUES[[9, 10, 11, 12, 13, 32]] = 0
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
-    data, ends = text_buffer(column)
-    sizes = np.diff(ends)
-    data = LOWER[data]
-    inside = ~SPACES[data]
-    opens = inside.copy()
-    opens[1:] &= ~inside[:-1]
-    cuts = ends[:-1][sizes > 0]
-    opens[cuts] = inside[cuts]
-    starts = np.flatnonzero(opens)
-    if not len(starts):
-        return [np.zeros(0, np.uint64)] * len(sizes)
-    # A word's hash is a polynomial of random byte values.
-    run = np.cumsum(opens) - 1
-    place = np.arange(len(data)) - starts[np.maximum(run, 0)]
-    place[~inside] = 0
-    powers = np.full(int(place.max()) + 1, 0x9E3779B97F4A7C15, np.uint64)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
-    words = _scrambled(np.add.reduceat(np.where(inside, BYTE_VALUES[data] * powers[place], np.uint64(0)), starts))
-    first = np.searchsorted(starts, ends)
+    found = find_words(*text_buffer(column), BYTE_VALUES)
+    words, first = found.hashes, found.first
     whole = np.zeros(max(len(words) - WORDS + 1, 0), np.uint64)
     for j in range(WORDS):
         whole += words[j:j + len(whole)] * PLACES[j]
-    whole = _scrambled(whole)
+    whole = scrambled(whole)
     sets = []
     for a, b in zip(first[:-1], first[1:], strict=True):
         if b - a >= WORDS:
             sets.append(np.unique(whole[a:b - WORDS + 1]))
         elif b > a:
-            sets.append(_scrambled((words[a:b] * PLACES[:b - a]).sum(keepdims=True) + np.uint64(b - a)))
+            sets.append(scrambled((words[a:b] * PLACES[:b - a]).sum(keepdims=True) + np.uint64(b - a)))
         else:
             sets.append(np.zeros(0, np.uint64))
     return sets
@@ -118,7 +93,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Class key, set size and signature of each text.  Equal sets have equal keys."""
     for batch in pieces(batches):
         sets = shingle_sets(batch.column("text"))
-        keys = np.array([_scrambled(_scrambled(s + np.uint64(1)).sum(keepdims=True) + np.uint64(len(s)))[0]
+        keys = np.array([scrambled(scrambled(s + np.uint64(1)).sum(keepdims=True) + np.uint64(len(s)))[0]
                          if len(s) else 0 for s in sets], np.uint64).view(np.int64)
         signs = [signature(s).tobytes() if len(s) else None for s in sets]
         yield pa.RecordBatch.from_arrays(
