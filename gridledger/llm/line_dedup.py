@@ -5,7 +5,8 @@ the document that owns each line.  A new batch of lines is anti-joined to the
 runs; what is left becomes a run of its own on level 0.  When a level holds
 ``FANOUT`` runs they are merged into one run of the next level, so the number
 of runs grows with the logarithm of the number of batches.  Runs are bucketed
-by fingerprint, so history is neither shuffled again nor rewritten per batch.
+by fingerprint, with one sorted file a bucket and as many buckets as the session
+has shuffle partitions, so a batch is compared with history without moving it.
 
 A line's key is the line without white space at both ends, with A-Z in lower
 case.  Keys under ``MIN_CHARS`` characters are never removed.  A line stays in
@@ -29,21 +30,23 @@ from gridledger.session import fresh_dir, table_path
 MIN_CHARS = 10
 FANOUT = 3
 BATCHES = 4
-BUCKETS = 32
 LAST_DOC = (1 << 63) - 1
 
 
 class LineRuns:
     """Fingerprints of all lines seen so far, in levelled sorted runs."""
 
-    def __init__(self, spark: SparkSession, buckets: int = BUCKETS, fanout: int = FANOUT):
-        self.spark, self.buckets, self.fanout = spark, buckets, fanout
+    def __init__(self, spark: SparkSession, buckets: int | None = None, fanout: int = FANOUT):
+        self.spark, self.fanout = spark, fanout
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = [[]]
+        self.folders: dict[str, str] = {}
 
     def _write(self, rows: DataFrame) -> str:
         name = f"line_run_{uuid.uuid4().hex}"
+        self.folders[name] = fresh_dir(self.spark, "line-run")
         (rows.repartition(self.buckets, "a").write.bucketBy(self.buckets, "a").sortBy("a", "b")
-         .option("path", fresh_dir(self.spark, "line-run")).saveAsTable(name))
+         .option("path", self.folders[name]).saveAsTable(name))
         return name
 
     def runs(self) -> list[DataFrame]:
@@ -58,7 +61,8 @@ class LineRuns:
         for level, names in enumerate(self.levels):
             if len(names) < self.fanout:
                 break
-            merged = reduce(DataFrame.unionAll, [self.spark.table(n) for n in names])
+            # Read as plain files: over bucketed tables Spark would leave their files side by side.
+            merged = self.spark.read.parquet(*[self.folders[n] for n in names])
             if level + 1 == len(self.levels):
                 self.levels.append([])
             self.levels[level + 1].append(self._write(merged))
@@ -118,9 +122,9 @@ def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES, min_chars: int
         if high is not None:
             batch = batch.where(F.col("owner") <= high)
         runs.add(batch)
-    keepers = runs.owners().withColumnRenamed("owner", "keeper")
+    # The owner is part of the key, so the copies of one line spread over the tasks.
     dropped = stored(
-        lines.join(keepers, ["a", "b"]).where("owner <> keeper")
+        lines.join(runs.owners(), ["a", "b", "owner"], "left_anti")
         .groupBy("owner", "body").agg(F.sort_array(F.collect_set("at")).alias("dropped")), "dropped-lines")
     runs.close()
     rows = docs.drop("n_lines", "n_dropped")

@@ -36,4 +36,6 @@ def test_runs_are_compacted_by_level(spark):
         runs.add(spark.createDataFrame([(batch, 0, batch), (0, 0, batch)], "a long, b long, owner long"))
     assert [len(names) for names in runs.levels] == [1, 2]
     assert sorted(tuple(r) for r in runs.owners().collect()) == [(i, 0, i) for i in range(7)]
+    # A merged run is one file a bucket, too.
+    assert all(len(run.inputFiles()) <= 2 for run in runs.runs())
     runs.close()
