@@ -4,7 +4,9 @@ Every source gets its weight's share of the words to take.  A source that
 would have to repeat more than ``max_epochs`` times stops there, and what it
 cannot supply goes to the others in proportion to their weights, until no
 source is above its cap.  A target of 2.3 times a source means two whole
-copies of each document and a seeded sample that holds 0.3 of the words.
+copies of each document and a seeded sample that holds 0.3 of the words.  The
+sample is drawn in each size class, largest first; what whole documents of one
+class leave of its share goes to the next.
 
 Rows without text have no words and are never taken.  A null source is a
 source of its own.  Repeated rows are taken or left together.  An empty table
@@ -15,6 +17,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +27,7 @@ from gridledger.session import table_path
 
 MAX_EPOCHS = 3
 WEIGHTS = (5, 2, 1)
-#: A source's documents fall into this many seeded slices; samples are cut between slices.
+#: A source's documents of one size class fall into this many seeded slices; samples are cut between slices.
 SLICES = 1 << 12
 
 
@@ -57,36 +61,53 @@ def repeating_weights(sources: DataFrame, weights: Sequence[float] = WEIGHTS) ->
                                               turn % len(weights)))
 
 
+def sample_slices(source: pd.DataFrame) -> pd.DataFrame:
+    """The first slice of each size class that the sample leaves out.
+
+    ``source`` has one row for each class and slice of one source.  A class gets its part of the words
+    to take and what larger classes left over.  At the end one more slice is taken if that comes closer.
+    """
+    wanted = source["_part"].iloc[0] / max(source["words"].sum(), 1)
+    left, cuts, after = 0.0, {}, {}
+    for size, rows in sorted(source.groupby("_class"), key=lambda pair: -pair[0]):
+        rows = rows.sort_values("_slice")
+        sums = np.concatenate([[0], rows["words"].cumsum()])
+        left += wanted * sums[-1]
+        taken = int(np.searchsorted(sums, left + 1e-6, "right")) - 1
+        left -= sums[taken]
+        edges = [*rows["_slice"], SLICES]
+        cuts[size] = edges[taken]
+        if taken < len(rows):
+            after[size] = (abs(sums[taken + 1] - sums[taken] - left), edges[taken + 1])
+    closest = min(after, key=lambda size: after[size][0], default=None)
+    if closest is not None and after[closest][0] < left:
+        cuts[closest] = after[closest][1]
+    same = source[["source", "source_size", "target", "_whole"]].head(1)
+    return same.loc[same.index.repeat(len(cuts))].assign(_c=list(cuts), _cut=list(cuts.values())).rename(columns={"source": "_s"})
+
+
 def plan_copies(rows: DataFrame, weights: Sequence[float] = WEIGHTS,
                 max_epochs: float = MAX_EPOCHS, seed: int = 7) -> DataFrame:
     """Decide how many copies of each row the mix takes.
 
     ``rows`` holds ``doc_id``, ``source`` and ``size``; the result adds
     ``source_size``, ``target`` and ``copies``.  The fractional part takes the
-    source's first slices in seeded order, up to the slice boundary whose
-    words come closest to the target.
+    first slices of each size class in seeded order (see ``sample_slices``).
     """
-    rows = rows.withColumn("_slice", F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(SLICES)))
-    slices = stored(rows.groupBy("source", "_slice").agg(F.sum("size").alias("words")), "mix-slices")
+    rows = rows.withColumns({"_slice": F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(SLICES)),
+                             "_class": F.length(F.bin("size"))})
+    slices = stored(rows.groupBy("source", "_class", "_slice").agg(F.sum("size").alias("words")), "mix-slices")
     sources = slices.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = water_fill(repeating_weights(sources, weights), max_epochs).withColumns({
         "_whole": F.floor(F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
                           .otherwise(F.lit(0.0)) + F.lit(1e-12)),
     }).withColumn("_part", F.greatest(F.col("target") - F.col("_whole") * F.col("source_size"), F.lit(0.0)))
-    running = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, 0)
-    cuts = (slices.withColumn("_sum", F.sum("words").over(running))
-            .select(F.col("source").alias("_s"), "_slice", "_sum")
-            .join(targets, F.col("source").eqNullSafe(F.col("_s")))
-            .groupBy("source", "source_size", "target", "_whole", "_part")
-            .agg(F.min(F.struct(F.abs(F.col("_sum") - F.col("_part")).alias("gap"),
-                                F.col("_slice").alias("slice"))).alias("_near"))
-            .select(F.col("source").alias("_s"), "source_size", "target", "_whole",
-                    F.when(F.col("_near.gap") < F.col("_part"), F.col("_near.slice"))
-                    .otherwise(F.lit(-1)).alias("_cut")))
-    copies = F.col("_whole") + (F.col("_slice") <= F.col("_cut")).cast("long")
-    return (rows.join(cuts, F.col("source").eqNullSafe(F.col("_s")))
+    cuts = (slices.withColumnRenamed("source", "_s").join(targets, F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
+            .groupBy("source").applyInPandas(sample_slices, "_s string, source_size long, target double, _whole long, _c int, _cut long"))
+    copies = F.col("_whole") + (F.col("_slice") < F.col("_cut")).cast("long")
+    return (rows.join(cuts, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_class") == F.col("_c")))
             .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(F.lit(0)).cast("int"))
-            .drop("_s", "_slice", "_whole", "_cut"))
+            .drop("_s", "_c", "_class", "_slice", "_whole", "_cut"))
 
 
 def word_count() -> Column:

@@ -39,6 +39,15 @@ def test_taken_words_follow_targets(spark):
     assert sorted(plan) == sorted(mixing.plan_copies(rows.repartition(5)).collect())
 
 
+def test_large_documents_do_not_overshoot(spark):
+    sizes = [(i, "a", 5000) for i in range(3)] + [(10 + i, "b", 40 + i) for i in range(50)] + [(70, "b", 5184)] + [
+        (100 + i, "c", 9) for i in range(2000)]
+    plan = mixing.plan_copies(spark.createDataFrame(sizes, "doc_id long, source string, size long")).collect()
+    for source, room in (("a", 2500), ("b", 45), ("c", 9)):
+        rows = [r for r in plan if r.source == source]
+        assert abs(sum(r.copies * r["size"] for r in rows) - rows[0].target) <= room
+
+
 def test_mix_repeats_whole_rows(odd_docs, odd_rows, no_docs):
     out = mixing.mix(odd_docs)
     assert out.columns == odd_docs.columns
