@@ -87,15 +87,16 @@ class Network:
         return out / out.sum(1, keepdims=True)
 
 
-def windows(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Byte classes of all windows, zero-padded, and the text each window belongs to."""
-    sizes = np.diff(ends)
-    counts = -(-sizes // WINDOW)
-    owner = np.repeat(np.arange(len(sizes)), counts)
-    shift = np.repeat((np.cumsum(counts) - counts) * WINDOW - ends[:-1], sizes)
-    codes = np.zeros(int(counts.sum()) * WINDOW, np.uint8)
-    codes[np.arange(len(data)) + shift] = CODES[data]
-    return codes.reshape(-1, WINDOW), owner
+def windows(data: np.ndarray, ends: np.ndarray, rows: int = 512) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Byte classes of all windows, zero-padded, and the text each window belongs to, ``rows`` at a time."""
+    counts = -(-np.diff(ends) // WINDOW)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    starts = ends[owners] + (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]) * WINDOW
+    for at in range(0, len(owners), rows):
+        owner = owners[at:at + rows]
+        place = starts[at:at + rows, None] + np.arange(WINDOW)
+        inside = place < ends[owner + 1, None]
+        yield np.where(inside, CODES[data[np.where(inside, place, 0)]], np.uint8(0)), owner
 
 
 def train(texts: list[str], marks: list[str], epochs: int = 12, seed: int = 3) -> Network:
@@ -143,9 +144,10 @@ def fit(docs: DataFrame, max_docs: int = MAX_DOCS) -> Network | None:
     """Train on a seeded sample of marked documents; one random window of each reaches the driver."""
     start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW // 2, F.lit(1)))
     marked = docs.where(F.col("lang").isNotNull())
-    rows = seeded_sample(marked.where(F.col("text").rlike(r"\p{L}")), F.xxhash64(F.lit(5), "doc_id"), max_docs,
-                         marked.count()).select(
-        "lang", F.substr("text", start.cast("int"), F.lit(WINDOW)).alias("part")).collect()
+    # Texts are cut before they are sampled, so tasks send windows only.
+    parts = marked.where(F.col("text").rlike(r"\p{L}")).select(
+        "doc_id", "lang", F.substr("text", start.cast("int"), F.lit(WINDOW)).alias("part"))
+    rows = seeded_sample(parts, F.xxhash64(F.lit(5), "doc_id"), max_docs, marked.count()).collect()
     rows = sorted((r.lang, r.part) for r in rows)
     return train([part for _, part in rows], [lang for lang, _ in rows]) if rows else None
 
@@ -161,16 +163,14 @@ def predict(docs: DataFrame, net: Network | None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             text = batch.column("text")
-            codes, owner = windows(*text_buffer(text))
-            total = np.zeros((batch.num_rows, len(net.languages)))
-            for at in range(0, len(codes), 512):
-                part = codes[at:at + 512]
-                letters = (part > 0).sum(1, keepdims=True)
-                np.add.at(total, owner[at:at + 512], net.shares(net.pool(part)) * letters)
+            total, latin = np.zeros((batch.num_rows, len(net.languages))), np.zeros(batch.num_rows, bool)
+            for codes, owner in windows(*text_buffer(text)):
+                letters = (codes > 0).sum(1, keepdims=True)
+                np.add.at(total, owner, net.shares(net.pool(codes)) * letters)
+                latin[owner[((codes > 0) & (codes < 27)).any(1)]] = True
             weight = total.sum(1)
             known = weight > 0
-            for i in np.flatnonzero(known & (np.bincount(owner[(codes < 27).any(1) & ((codes > 0) & (codes < 27)).any(1)],
-                                                         minlength=batch.num_rows) == 0)):
+            for i in np.flatnonzero(known & ~latin):
                 known[i] = any(c.isalpha() for c in text[int(i)].as_py())
             best = total.argmax(1)
             share = np.where(known, total.max(1) / np.where(weight > 0, weight, 1), 0.0)

@@ -7,7 +7,7 @@ document's score is their mean weighted by line length.
 
 Training lines carry their document's label.  The field is fitted in numpy on
 at most ``max_docs`` labelled documents, whose line features are computed in
-the tasks.  Null and empty texts are one empty line and get a score, too.
+the tasks; of a long one, the middle ``MAX_LINES`` lines are learned from.  Null and empty texts are one empty line and get a score, too.
 Without labels every score is 0.5.  Repeated rows get equal scores.  A column
 named ``score`` is replaced; others pass through.
 """
@@ -27,7 +27,7 @@ from gridledger.llm.arrays import pieces, text_buffer
 from gridledger.llm.common import seeded_sample
 from gridledger.session import table_path
 
-MAX_DOCS = 4000
+MAX_DOCS, MAX_LINES = 4000, 500
 THRESHOLD = 0.3
 SPACE, SMALL, CAPITAL, DIGIT, SENTENCE, SYMBOL, OTHER = range(7)
 KINDS = np.full(256, SYMBOL, np.uint8)
@@ -159,8 +159,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS) -> Field |
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             table, _, counts = line_features(*text_buffer(batch.column("text")))
-            ends = np.cumsum(counts)
-            rows = [table[e - n:e].tobytes() for e, n in zip(ends, counts, strict=True)]
+            first = np.cumsum(counts) - counts + np.maximum(counts - MAX_LINES, 0) // 2
+            rows = [table[a:a + n].tobytes() for a, n in zip(first, np.minimum(counts, MAX_LINES), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"),
                                               pa.array(rows, pa.binary())], names=["doc_id", "quality", "lines"])
 

@@ -28,7 +28,9 @@ def test_pair_tables_give_the_same_responses():
     _, text = next(texts(1, 2))
     net = byte_cnn.train([text] * 4, ["a", "b", "a", "b"], epochs=1)
     raw = np.frombuffer((text * 9).encode(), np.uint8)
-    codes, owner = byte_cnn.windows(raw, np.array([0, 5, 5, len(raw)]))
+    ends = np.array([0, 5, 5, len(raw)])
+    codes, owner = next(byte_cnn.windows(raw, ends))
+    assert [len(c) for c, _ in byte_cnn.windows(raw, ends, 2)][0] == 2
     assert list(np.unique(owner)) == [0, 2]
     assert np.allclose(net.pool(codes), net.respond(codes)[0], atol=1e-4)
 
