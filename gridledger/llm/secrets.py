@@ -97,8 +97,9 @@ class BlobLedger:
         text = F.coalesce("text", F.lit(""))
         blob = F.unhex(F.sha2(text.cast("binary"), 256))
         known = self.findings().where(F.col("rule_version") == rule_version)
-        unseen = (docs.select(blob.alias("blob"), text.alias("text"))
-                  .join(known.select("blob"), "blob", "left_anti").dropDuplicates(["blob"]))
+        # Tasks drop copies before texts are shuffled.
+        unseen = (docs.select(blob.alias("blob"), text.alias("text")).dropDuplicates(["blob"])
+                  .join(known.select("blob"), "blob", "left_anti"))
         unseen.select("blob", F.lit(rule_version).alias("rule_version"),
                       let(F.col("text"), lambda t: find_spans(t, rules)).alias("spans")) \
             .write.mode("append").parquet(self.folder)
