@@ -116,8 +116,9 @@ def _matched_blocks(texts: DataFrame) -> DataFrame:
                 [batch.column("body").take(pa.array(owner)), pa.array(((places - words.first[owner]) // BLOCK).astype(np.int32)),
                  pa.array(runs.view(np.int64))], names=["body", "block", "run"])
 
+    # Hardly any probes are equal here, so they are grouped after the shuffle only.
     met = (texts.select("text").mapInArrow(probes, "probe long")
-           .groupBy(F.shiftright("probe", 2).alias("run"))
+           .select("probe", F.shiftright("probe", 2).alias("run")).repartition("run").groupBy("run")
            .agg(F.count("*").alias("n"), F.bit_or(F.col("probe").bitwiseAND(3)).alias("marks"))
            .where("marks % 2 = 1 and (n > 1 or marks > 1)").select("run"))
     return (texts.mapInArrow(blocks, T.StructType([texts.schema["body"], T.StructField("block", T.IntegerType()),
@@ -148,13 +149,14 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """Replace ``text`` by its remaining words, joined by single spaces, and add ``n_words`` and ``n_removed``."""
     docs = docs.drop(*RESULT)
     doc = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest("text").alias("body"))
-    owners = docs.select(doc.alias("doc")).groupBy("doc.body").agg(F.min("doc").alias("owner"))
-    matched = stored(_matched_blocks(docs.select(digest("text").alias("body"), "text")).join(owners, "body"), "matched-blocks")
-    compared = docs.select(doc.alias("doc"), "text").join(matched.withColumnRenamed("owner", "doc").drop("body"), "doc")
-    firsts = stored(_first_windows(compared), "first-windows")
-    known = matched.join(firsts, "body", "left").withColumnRenamed("body", "known")
-    rows = docs.select(F.struct("*").alias("row"), doc.alias("doc")).join(known, F.col("doc.body") == F.col("known"), "left") \
-        .select("row", F.col("row.text").alias("text"), "blocks", "firsts", (F.col("doc") != F.col("owner")).alias("copy"))
+    # The first document of each text.  Later copies have no row here.
+    firsts = docs.select(doc.alias("doc")).groupBy("doc.body").agg(F.min("doc").alias("doc"))
+    matched = _matched_blocks(docs.select(digest("text").alias("body"), "text"))
+    firsts = stored(firsts.join(matched, "body", "left"), "matched-blocks")
+    compared = docs.select(doc.alias("doc"), "text").join(firsts.where("blocks is not null").drop("body"), "doc")
+    known = firsts.join(stored(_first_windows(compared), "first-windows"), "body", "left").drop("body")
+    rows = docs.select(F.struct("*").alias("row"), doc.alias("doc")).join(known.withColumn("copy", F.lit(False)), "doc", "left") \
+        .select("row", F.col("row.text").alias("text"), "blocks", "firsts", F.coalesce("copy", F.lit(True)).alias("copy"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -163,7 +165,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
             sizes = np.diff(words.first)
             repeated = _compared(words, batch.column("blocks"))
             repeated[_flat(batch.column("firsts"), words)] = False
-            copy = batch.column("copy").fill_null(False).to_numpy(zero_copy_only=False)
+            copy = batch.column("copy").to_numpy(zero_copy_only=False)
             repeated |= np.repeat(copy, sizes) & _inside(words, WINDOW)
             gone = _spread(np.flatnonzero(repeated), 0, WINDOW, len(repeated))
             removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])

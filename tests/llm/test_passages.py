@@ -36,9 +36,10 @@ def test_matches_brute_force_on_shifted_passages(spark):
         for _ in range(rng.randrange(4)):
             text += [f"w{rng.randrange(10 ** 9)}" for _ in range(rng.randrange(25))] + rng.choice(shared)
         rows.append((i, rng.choice([" ", "\n", " \t "]).join(text)))
-    rows += [(60, "x " * 50), (61, "x " * 19), (62, rows[7][1]), (63, rows[7][1])]
+    rows += [(60, "x " * 50), (61, "x " * 19), (62, rows[7][1]), (63, rows[7][1]), (None, rows[7][1]),
+             (None, "of no id " * 7 + rows[8][1])]
     out = passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(7))
-    assert Counter(tuple(r) for r in out.collect()) == brute(rows, lambda r: r[0])
+    assert Counter(tuple(r) for r in out.collect()) == brute(rows, lambda r: (r[0] is None, r[0]))
 
 
 def test_odd_rows(odd_docs, odd_rows, no_docs):
