@@ -8,6 +8,8 @@ session's shared folder, and each job returns the table it wrote, read back.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from gridledger.functions.dates import month_of
 from gridledger.operators.facts import RAW_FACTS_SQL, raw_to_facts
 from gridledger.operators.monthly import monthly_generation
 from gridledger.plans import inputs
+from gridledger.plans.extract import land_recorded
 from gridledger.schemas import FACT_COLUMNS, FACT_SCHEMA, MONTHLY_KEYS, RAW_SCHEMA
 from gridledger.session import fresh_dir, table_path
 from gridledger.schemas import FETCH_ATTEMPT_SCHEMA
@@ -104,6 +107,19 @@ def daily_load_and_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.read_monthly(spark, t)
 
 
+def extract_load_and_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly table after the whole daily run: fetch the logged requests, land, load, consume and refresh.
+
+    The fetched pages are a stage of their own and are loaded first.  As a name is loaded once, they
+    take the place of staged files of their names; a page that failed leaves the staged one.
+    """
+    t = pipeline_tables(spark, tables_dir, "whole-run")
+    land_recorded(spark, inputs.requests(spark, tables_dir), inputs.responses(spark, tables_dir), f"{t.work}/feed")
+    P.ingest_new_files(spark, replace(t, stage=f"{t.work}/feed/stage", stage_format="files", source="feed"))
+    P.run_pipeline(spark, t)
+    return P.read_monthly(spark, t)
+
+
 def touched_months_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly rows of the months the new facts touch, after a partial refresh."""
     t = pipeline_tables(spark, tables_dir, "touched")

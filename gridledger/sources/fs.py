@@ -21,6 +21,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString()
 
 
+def as_listed(spark: SparkSession, path: str) -> str:
+    """A folder as it begins the paths of its files in Spark's listings."""
+    fs, hpath = _fs_and_path(spark, path)
+    return fs.makeQualified(hpath).toString().rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridledger.functions.names import base_name
 from gridledger.schemas import STAGE_SCHEMA
+from gridledger.sources import fs
 from gridledger.sources.tables import read_parquet, stream_parquet
 
 
@@ -22,18 +22,20 @@ BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType())])
 
 
-def staged_path(path_col: str = "path"):
-    """A folder's file as ``stage/<name>``.  File URIs are URL-encoded; decode
-    them, keeping a literal '+'."""
+def staged_path(spark: SparkSession, stage_dir: str, path_col: str = "path"):
+    """A folder's file as ``stage/<path below the folder>``, so equal names in
+    different subfolders stay apart.  File URIs are URL-encoded; decode them,
+    keeping a literal '+'."""
     decoded = F.url_decode(F.replace(F.col(path_col), F.lit("+"), F.lit("%2B")))
-    return F.concat(F.lit("stage/"), base_name(decoded))
+    root = fs.as_listed(spark, stage_dir)
+    return F.concat(F.lit("stage/"), F.substring(decoded, len(root) + 2, 2 ** 31 - 1))
 
 
 def read_stage_folder(spark: SparkSession, stage_dir: str, glob: str = "*.json") -> DataFrame:
-    """Staged JSON files of a folder, whole, with their modification times."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+    """Staged JSON files of a folder and its subfolders, whole, with their modification times."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
              .load(stage_dir))
-    return files.select(staged_path().alias("path"),
+    return files.select(staged_path(spark, stage_dir).alias("path"),
                         F.col("modificationTime").alias("modified_at"),
                         F.decode("content", "UTF-8").alias("content"))
 
@@ -42,11 +44,11 @@ def stream_stage_folder(spark: SparkSession, stage_dir: str, glob: str = "*.json
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """New files of a stage folder as a stream; no cut-off on file age."""
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("pathGlobFilter", glob).option("maxFileAge", "36500d"))
+              .option("pathGlobFilter", glob).option("recursiveFileLookup", "true").option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(stage_dir)
-    return files.select(staged_path().alias("path"),
+    return files.select(staged_path(spark, stage_dir).alias("path"),
                         F.col("modificationTime").alias("modified_at"),
                         F.decode("content", "UTF-8").alias("content"))
 

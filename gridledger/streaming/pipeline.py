@@ -59,10 +59,12 @@ class PipelineTables:
     raw_history: list[str] = field(default_factory=list)
     fact_history: list[str] = field(default_factory=list)
     max_files_per_trigger: int | None = None
+    #: Name of the stage's own progress; several stages may feed one raw table.
+    source: str = "ingest"
 
     @property
     def ingest_checkpoint(self) -> str:
-        return f"{self.work}/checkpoints/ingest"
+        return f"{self.work}/checkpoints/{self.source}"
 
     @property
     def consume_checkpoint(self) -> str:
@@ -121,9 +123,13 @@ def read_monthly(spark: SparkSession, t: PipelineTables) -> DataFrame:
 
 
 def facts_fingerprint(spark: SparkSession, t: PipelineTables) -> str:
+    """Digest of the fact batches and history files; of one size however many there are."""
     parts = [batch_fingerprint(spark, t.facts)]
     for p in t.fact_history:
-        parts.append("|".join(sorted(spark.read.schema(FACT_SCHEMA).parquet(p).inputFiles())))
+        files = spark.read.schema(FACT_SCHEMA).parquet(p).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        row = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+        parts.append(f"{row[0]}:{row[1]}")
     return "#".join(parts)
 
 
@@ -135,6 +141,7 @@ def _stage_stream(spark: SparkSession, t: PipelineTables) -> DataFrame:
     return stream_stage_table(spark, t.stage, t.max_files_per_trigger)
 
 
+MAX_BROADCAST_NAMES = 500_000
 NAME_INDEX = "_names"
 NAME_INDEX_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
 
@@ -154,10 +161,14 @@ def new_stage_rows(spark: SparkSession, files: DataFrame, t: PipelineTables,
     file, partitioned by the run date in the name), so a batch reads only the
     index partitions of the days its names carry.  A replay leaves the batch's
     own id out of the index and passes the names it has ``written`` instead.
+
+    All this is decided on names.  The files' texts are then filtered where they
+    are read; only with over ``MAX_BROADCAST_NAMES`` new files do they move for it.
     """
-    named = files.withColumn("file_name", stage_name(F.col("path")))
+    named = files.select("path", "modified_at", stage_name(F.col("path")).alias("file_name"))
     first = Window.partitionBy("file_name").orderBy("modified_at", "path")
-    named = named.withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n")
+    named = named.groupBy(*named.columns).agg(F.count("*").alias("copies")) \
+        .withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n")
     batch_names = named.select("file_name")
     days = [r[0] for r in batch_names.select(_name_day(F.col("file_name"))).distinct().collect()]
     index = read_batches(spark, f"{t.raw}/{NAME_INDEX}", NAME_INDEX_SCHEMA,
@@ -171,8 +182,13 @@ def new_stage_rows(spark: SparkSession, files: DataFrame, t: PipelineTables,
     for p in t.raw_history:
         loaded = loaded.unionByName(read_parquet(spark, p, RAW_SCHEMA).select("file_name"))
     seen = loaded.join(batch_names, "file_name", "left_semi").distinct()
-    fresh = named.join(seen, "file_name", "left_anti")
-    return stage_documents(fresh, with_text=True).select("json_data", "file_name")
+    fresh = named.join(seen, "file_name", "left_anti").select("path", "modified_at", "copies").persist()
+    n, copies = fresh.agg(F.count("*"), F.max("copies")).first()
+    names = fresh.drop("copies")
+    texts = balance(files).join(F.broadcast(names) if n <= MAX_BROADCAST_NAMES else names, ["path", "modified_at"], "left_semi")
+    if (copies or 1) > 1:  # a stage table may repeat rows
+        texts = texts.dropDuplicates(["path", "modified_at"])
+    return stage_documents(texts, with_text=True).select("json_data", "file_name")
 
 
 def ingest_new_files(spark: SparkSession, t: PipelineTables) -> RunStats:
@@ -193,7 +209,7 @@ def ingest_new_files(spark: SparkSession, t: PipelineTables) -> RunStats:
                 F.col(BATCH_COLUMN) == tag).select("file_name").distinct()
 
         replayed = fs.exists(spark, f"{t.raw}/{BATCH_COLUMN}={tag}")
-        rows = new_stage_rows(spark, balance(batch), t, exclude_batch=tag, written=written() if replayed else None)
+        rows = new_stage_rows(spark, batch, t, exclude_batch=tag, written=written() if replayed else None)
         append_batch(rows.withColumn("loaded_at", F.current_timestamp()), t.raw, tag, extend=True)
         append_batch(written(), f"{t.raw}/{NAME_INDEX}", tag, {"name_day": _name_day(F.col("file_name"))})
         stats.batches += 1

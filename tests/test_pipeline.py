@@ -9,10 +9,17 @@ import json
 import os
 import tempfile
 import time
+from collections import Counter
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from gridledger.plans.extract import land_requested_pages
+from gridledger.plans.incremental import daily_load_and_refresh, extract_load_and_refresh
+from gridledger.schemas import FACT_SCHEMA
+from gridledger.sources.stage import read_stage_folder
 from gridledger.streaming import pipeline
 from gridledger.streaming.pipeline import (PipelineTables, consume_new_rows, ingest_new_files,
                                            read_facts, read_monthly, read_raw, run_pipeline)
@@ -158,3 +165,51 @@ def test_bad_content_fails_the_load(spark, tables):
         f.write('{"response": {"total": 1, "data": []}} trailing text')  # made up, not JSON
     with pytest.raises(Exception):
         ingest_new_files(spark, tables)
+
+
+def test_equal_names_in_subfolders_are_different_files(spark, tables):
+    for day, recs in (("day=1", PAGE_A), ("day=2", PAGE_B), ("a b+c", PAGE_B)):
+        os.makedirs(os.path.join(tables.stage, day))
+        land(tables.stage, f"{day}/2024-02-02_16-10-00_0.json", recs)
+    for _ in range(2):
+        ingest_new_files(spark, tables)
+        assert sorted(r.file_name for r in read_raw(spark, tables).collect()) == [
+            f"{day}/2024-02-02_16-10-00_0.json" for day in ("a b+c", "day=1", "day=2")]
+
+
+def test_texts_of_loaded_files_are_not_shuffled(spark, tables):
+    land(tables.stage, "2024-02-02_16-10-00_0.json", PAGE_A)
+    files = read_stage_folder(spark, tables.stage).repartition(4)
+    query = pipeline.new_stage_rows(spark, files, tables)._jdf.queryExecution()
+    plan = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(query, "formatted")
+    shuffles = [step for step in plan.split("\n\n") if "Arguments: hashpartitioning" in step]
+    assert shuffles and not any("content" in step for step in shuffles)
+
+
+def test_the_marker_has_one_size_for_any_number_of_history_files(spark, tables):
+    sizes = set()
+    for parts in (1, 9):
+        path = f"{tables.work}/history-{parts}"
+        spark.createDataFrame([], FACT_SCHEMA).unionByName(spark.createDataFrame(
+            [(None, str(i), *[None] * 7) for i in range(50)], FACT_SCHEMA)).repartition(parts).write.parquet(path)
+        marker = pipeline.facts_fingerprint(spark, replace(tables, fact_history=[path]))
+        assert marker == pipeline.facts_fingerprint(spark, replace(tables, fact_history=[path]))
+        assert marker.split("#")[1].startswith(f"{parts}:")
+        sizes.add(len(marker) < 60)
+    assert sizes == {True}
+
+
+def test_fetched_pages_take_the_place_of_staged_ones(spark, small_dir):
+    whole = extract_load_and_refresh(spark, small_dir)
+    pages = [r for r in land_requested_pages(spark, small_dir).collect() if r.file_name]
+    latest = {}
+    for r in sorted(pages, key=lambda r: r.request_id):
+        latest[f"stage/{r.file_name}"] = r.content
+    staged = spark.read.parquet(f"{small_dir}/landed_pages.parquet")
+    stage = staged.where(~F.col("path").isin(list(latest))).unionByName(spark.createDataFrame(
+        [(path, dt.datetime(2025, 1, 1), text) for path, text in latest.items()], staged.schema))
+    folder = tempfile.mkdtemp(prefix="gridledger-stage-")
+    stage.write.parquet(f"{folder}/landed_pages.parquet")
+    for name in ("raw_docs", "generation_facts"):
+        os.symlink(f"{small_dir}/{name}.parquet", f"{folder}/{name}.parquet")
+    assert Counter(whole.collect()) == Counter(daily_load_and_refresh(spark, folder).collect())
