@@ -121,3 +121,21 @@ def next_day_forecast(facts: DataFrame, model=None) -> DataFrame:
     return scored.join(last, SERIES).select(
         *SERIES, "last_period", F.col("last").alias("last_amount"), F.col("period").alias("forecast_period"),
         F.round(F.col("prediction") * F.col("level")).cast("bigint").alias("forecast"))
+
+
+def forecast_backtest(facts: DataFrame, holdout_days: int = 28) -> DataFrame:
+    """Forecasts of the latest days, by a model that has seen none of them, next to the last known value.
+
+    Inputs of a forecast are days before its own only.  Without any earlier day to learn from, the
+    forecast is the last known value.
+    """
+    days = daily_series(facts)
+    last = days.agg(F.max("period")).first()[0]
+    first = F.date_sub(F.lit(last).cast("date"), holdout_days - 1)
+    rows = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(_features(days).where(F.col("period") >= first))
+    before = facts.where(F.col("period") < first)
+    if _features(daily_series(before)).isEmpty():
+        scored, forecast = rows, F.col("last").cast("double")
+    else:
+        scored, forecast = fit_forecaster(before).transform(rows), F.col("prediction") * F.col("level")
+    return scored.select(*SERIES, "period", F.col("y").alias("actual"), F.col("last").alias("naive"), forecast.alias("forecast"))

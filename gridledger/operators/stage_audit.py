@@ -7,7 +7,7 @@ names only, with the raw side reduced to distinct names first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions.dates import ntz_as_utc_micros
@@ -196,6 +196,31 @@ def rewritten_after_load(stage: DataFrame, raw: DataFrame) -> DataFrame:
         .select("file_name", "modified_at", "last_loaded_at")
 
 
+#: Upper size of each class of staged files in bytes; the last one is also the size files are merged to.
+SIZE_CLASSES = {"tiny": 10_000, "small": 1_000_000, "medium": 128 << 20}
+
+
+def compaction_plan(stage: DataFrame) -> DataFrame:
+    """Staged files per run day and size class, and how many the day's files would be once merged.
+
+    Files of the target size and above stay as they are.  Only sizes and names are shuffled.
+    """
+    target = SIZE_CLASSES["medium"]
+    size = F.octet_length("content").cast("bigint")
+    size_class = F.lit("large")
+    for name, limit in reversed(SIZE_CLASSES.items()):
+        size_class = F.when(F.col("size") < limit, name).otherwise(size_class)
+    day = F.to_date(parse_page_file_name(base_name(F.col("path")))["run_ts"])
+    classes = (stage.select(day.alias("run_day"), size.alias("size")).withColumn("size_class", size_class)
+               .groupBy("run_day", "size_class").agg(F.count("*").alias("files"), F.sum("size").alias("bytes")))
+    merged = F.when(F.col("size_class") != "large", F.struct("bytes"))
+    whole = Window.partitionBy("run_day")
+    return classes.select(
+        "run_day", "size_class", "files", "bytes",
+        F.when(F.count(merged).over(whole) > 0, F.greatest(F.ceil(F.sum(merged["bytes"]).over(whole) / target), F.lit(1)))
+        .otherwise(0).cast("bigint").alias("merged_files"))
+
+
 def orphan_raw_files(stage: DataFrame, raw: DataFrame) -> DataFrame:
     """Raw file names whose file is no longer in the stage."""
     names = stage.select(stage_name(F.col("path")).alias("file_name"))
@@ -279,6 +304,17 @@ SELECT path, CASE WHEN {_PAGE} IS NOT NULL THEN {_RUN_TS} END AS run_ts, {_PAGE}
 FROM landed_pages
 """
 
+COMPACTION_PLAN_SQL = f"""
+WITH f AS (SELECT CAST(CASE WHEN {_PAGE} IS NOT NULL THEN {_RUN_TS} END AS DATE) AS run_day, strlen(content) AS size
+           FROM landed_pages),
+c AS (SELECT run_day, CASE WHEN size < 10000 THEN 'tiny' WHEN size < 1000000 THEN 'small'
+                           WHEN size < 134217728 THEN 'medium' ELSE 'large' END AS size_class,
+             count(*) AS files, CAST(sum(size) AS BIGINT) AS bytes FROM f GROUP BY ALL)
+SELECT *, CAST(coalesce(greatest(ceil(sum(bytes) FILTER (WHERE size_class <> 'large') OVER (PARTITION BY run_day)
+                                      / 134217728), 1), 0) AS BIGINT) AS merged_files
+FROM c
+"""
+
 PENDING_STAGE_FILES_SQL = f"""
 SELECT path, modified_at, CASE WHEN {_PAGE} IS NOT NULL THEN {_RUN_TS} END AS run_ts,
        CASE WHEN {_PAGE} IS NOT NULL

@@ -59,6 +59,11 @@ def list_stage_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return list_stage(inputs.stage(spark, tables_dir))
 
 
+def stage_compaction_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged files by run day and size class, with the files left after merging."""
+    return stage_audit.compaction_plan(inputs.stage(spark, tables_dir))
+
+
 def stage_file_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run start time and page number recovered from each staged file's name."""
     st = inputs.stage(spark, tables_dir)
@@ -246,6 +251,11 @@ def retry_wait_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fetch_log.retry_wait_audit(inputs.attempts(spark, tables_dir))
 
 
+def fetch_retry_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Server errors, retries and waits of each extraction run against its budget."""
+    return fetch_log.retry_budget(inputs.requests(spark, tables_dir), inputs.attempts(spark, tables_dir))
+
+
 def failure_summary_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fetch_log.failure_summary_by_day(inputs.attempts(spark, tables_dir))
 
@@ -303,3 +313,8 @@ def fuel_mix_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataF
 def next_day_generation_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-day generation forecast per respondent, fuel and time zone."""
     return models.next_day_forecast(inputs.facts(spark, tables_dir))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, holdout_days: int = 28) -> DataFrame:
+    """Forecasts of the latest days next to the values that came."""
+    return models.forecast_backtest(inputs.facts(spark, tables_dir), holdout_days)

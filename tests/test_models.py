@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridledger.operators import models
 from gridledger.plans import inputs
+from gridledger.plans.jobs import next_day_generation_forecast
 
 
 def test_clusters_assign_nearest_centre(spark, small_dir):
@@ -34,3 +35,22 @@ def test_forecast_beats_naive_on_held_out_days(spark, data_root):
         F.count(F.lit(1)).alias("n")).first()
     assert err.n > 20
     assert err.model < err.naive
+
+
+def test_backtest_forecasts_do_not_see_the_days_they_forecast(spark, small_dir):
+    facts = inputs.facts(spark, small_dir)
+    rows = models.forecast_backtest(facts).collect()
+    first = min(r.period for r in rows)
+    assert len(rows) >= 500 and (max(r.period for r in rows) - first).days < 28
+    error = sorted(abs(r.forecast - r.actual) for r in rows), sorted(abs(r.naive - r.actual) for r in rows)
+    assert error[0][len(rows) // 2] <= error[1][len(rows) // 2]
+    middle = sorted(r.period for r in rows)[len(rows) // 2]
+    changed = facts.withColumn("amount_generated", F.when(F.col("period") >= middle, F.col("amount_generated") * 3 + 1)
+                               .otherwise(F.col("amount_generated")))
+    again = {tuple(r[:4]): r.forecast for r in models.forecast_backtest(changed).collect()}
+    assert all(abs(again[tuple(r[:4])] - r.forecast) < 1e-6 for r in rows if r.period <= middle)
+
+
+def test_next_day_forecast_by_name(spark, tiny_dir):
+    rows = next_day_generation_forecast(spark, tiny_dir).collect()
+    assert rows and all((r.forecast_period - r.last_period).days == 1 for r in rows)
