@@ -2,53 +2,35 @@
 
 A staged file normally holds one JSON envelope, but some hold an outer JSON
 array of envelopes and a few hold several documents one after another.  Every
-file is parsed once in the JVM as ``'[' || content || ']'``: that succeeds for a
-single document and for an outer array, and fails for concatenated documents
-(no comma between them) or for text that is not JSON.  Only those rare
-failures are handed to a small Arrow-batched splitter that finds the document
-boundaries; each piece is then parsed strictly in the JVM again, so text that
-is not JSON fails the query.
+file is first parsed as one document.  Where that fails, the text is cut
+between its documents, and every piece must then parse as exactly one document;
+text that is not JSON fails the query.  All of it runs in the JVM.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridledger.functions.names import stage_name
-from gridledger.functions.variant import only_document
+from gridledger.functions.variant import only_document, parse_document
 
-_WHITESPACE = " \t\n\r"
+#: Ends of JSON values: a string, a closing bracket, or a number or word.
+_VALUE_END = r'(?:"(?:[^"\\]++|\\.)*+"|[}\]]|[^\s"{}\[\],:]++)'
+#: Inside a document, a comma, colon or bracket stands between a value's end and the next value's start.
+_NEXT_VALUE = r'[ \t\n\r]*+[^\s}\],:]'
+#: From the last cut (or the start) to the end of a document that another one follows.
+_BEFORE_CUT = rf'\G((?:{_VALUE_END}(?!{_NEXT_VALUE})|[\s,:{{\[]++)*+{_VALUE_END})[ \t\n\r]*+(?=[^\s}}\],:])'
+#: A control character that JSON text can't hold unescaped.
+_CUT = "\x1e"
 
 
-def split_json_documents(text: str) -> list[str]:
-    """Split text holding JSON documents one after another into their texts.
+def split_documents(text: Column) -> Column:
+    """The texts of JSON documents that stand one after another.
 
-    Raises ``ValueError`` when the text holds no document or is not JSON.
+    Text that is no such sequence gives at least one piece that is not JSON.
     """
-    decoder = json.JSONDecoder()
-    docs: list[str] = []
-    i, n = 0, len(text)
-    while True:
-        while i < n and text[i] in _WHITESPACE:
-            i += 1
-        if i >= n:
-            break
-        _, end = decoder.raw_decode(text, i)
-        docs.append(text[i:end])
-        i = end
-    if not docs:
-        raise ValueError("content holds no JSON document")
-    return docs
-
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _split_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else split_json_documents(t))
+    return F.split(F.regexp_replace(text, _BEFORE_CUT, "$1" + _CUT), _CUT)
 
 
 def _as_array(v: Column) -> Column:
@@ -71,10 +53,8 @@ def frame_files(stage: DataFrame, content: str = "content") -> DataFrame:
     ``documents``: those documents with each JSON array replaced by its
     elements; ``shape``: 'array', 'multi' or 'object'.
     """
-    framed = stage.withColumn("_fast", only_document(F.col(content)))
-    framed = framed.withColumn("_pieces", _split_udf(F.when(F.col("_fast").isNull(), F.col(content))))
-    tops = F.coalesce(F.col("_fast"), F.transform("_pieces", lambda p: F.parse_json(p)))
-    framed = framed.withColumn("top_documents", tops).drop("_fast", "_pieces")
+    one_by_one = F.transform(split_documents(F.col(content)), parse_document)
+    framed = stage.withColumn("top_documents", F.coalesce(only_document(F.col(content)), one_by_one))
     framed = framed.withColumn(
         "top_documents",
         F.when(F.size("top_documents") > 0, F.col("top_documents"))

@@ -1,13 +1,14 @@
 """Queries over the stage, checked against a plain-Python reading of the files."""
 
+import datetime as dt
+import json
 import os
 
 import pytest
 
 from gridledger.plans import incremental, jobs
-from stage_model import canonical, documents, records, stage_frame, typed
+from stage_model import NAME, canonical, documents, records, stage_frame, typed
 from helpers import duck_rows, spark_rows, table
-import json
 
 
 @pytest.fixture(scope="module")
@@ -78,13 +79,28 @@ def test_validate_stage_files(spark, small_dir, stage_pd):
     assert spark_rows(jobs.validate_stage_files(spark, small_dir)) == sorted(exp, key=repr)
 
 
-def test_run_completeness_and_progress(spark, small_dir, recs):
-    prog = jobs.load_progress(spark, small_dir).collect()
-    assert all(r.progress is None or r.progress <= r.declared_total for r in prog)
-    runs = {r.run_ts: r for r in jobs.run_completeness(spark, small_dir).collect()}
-    per_run = recs.dropna(subset=["run_ts"]).groupby("run_ts").size()
-    for ts, n in per_run.items():
-        assert runs[ts.to_pydatetime()].records == n
+def test_run_completeness_and_progress(spark, small_dir, stage_pd):
+    files, runs = [], {}
+    for path, content in zip(stage_pd.path, stage_pd.content):
+        docs, name = documents(content), path.rsplit("/", 1)[-1]
+        if not (found := NAME.match(name)):
+            continue
+        run_ts = dt.datetime(*map(int, found.groups()[:6]))
+        first = docs[0] if docs else {}
+        n = sum(len(records(d)) for d in docs)
+        total = first.get("response", {}).get("total")
+        total = int(total) if str(total).strip().isdigit() else None
+        length = int(first.get("request", {}).get("params", {}).get("length") or 5000)
+        progress = None if total is None else min(length * (int(found[7]) + 1), total)
+        files.append((path.removeprefix("stage/"), run_ts, int(found[7]), total, length, progress, n))
+        runs.setdefault(run_ts, []).append((n, total))
+    assert spark_rows(jobs.load_progress(spark, small_dir)) == sorted(files, key=repr)
+    expected = []
+    for run_ts, pages in runs.items():
+        n, total = sum(p[0] for p in pages), max((p[1] for p in pages if p[1] is not None), default=None)
+        expected.append((run_ts, len(pages), n, total, None if total is None else total - n,
+                         None if total is None else total == n))
+    assert spark_rows(jobs.run_completeness(spark, small_dir)) == sorted(expected, key=repr)
 
 
 def test_duplicate_and_latest(spark, small_dir, recs):
@@ -98,18 +114,13 @@ def test_duplicate_and_latest(spark, small_dir, recs):
     assert spark_rows(jobs.duplicate_extraction_report(spark, small_dir)) == exp
     win = keyed.dropna(subset=["run_ts"])
     latest = duck_rows("""
-        SELECT period, respondent_code, fuel_type_code, timezone,
-               arg_max(fuel_type_name, (run_ts, page, doc_index, record_index)),
-               arg_max(respondent_name, (run_ts, page, doc_index, record_index)),
-               arg_max(timezone_description, (run_ts, page, doc_index, record_index)),
-               arg_max(amount_generated, (run_ts, page, doc_index, record_index)),
-               arg_max(units, (run_ts, page, doc_index, record_index)),
-               max(run_ts)
-        FROM win GROUP BY ALL""", win=win)
+        SELECT period, respondent_code, fuel_type_code, timezone, fuel_type_name, respondent_name,
+               timezone_description, amount_generated, units, run_ts
+        FROM win QUALIFY row_number() OVER (PARTITION BY period, respondent_code, fuel_type_code, timezone
+                                            ORDER BY run_ts DESC, page DESC, doc_index DESC, record_index DESC) = 1""",
+        win=win)
     got = spark_rows(incremental.latest_extraction_upsert(spark, small_dir))
-    assert len(got) == len(latest)
-    # arg_max ignores NULL values, so compare the keys and run times in full
-    assert [g[:4] + g[-1:] for g in got] == [e[:4] + e[-1:] for e in latest]
+    assert got == latest
     streamed = spark_rows(incremental.streaming_latest_value_upsert(spark, small_dir))
     assert streamed == got
 

@@ -1,6 +1,7 @@
 """Casting rules, document shapes, file names and paging on small built rows."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from gridledger.functions.dates import prior_day
 from gridledger.functions.names import page_file_name, parse_page_file_name
 from gridledger.functions.variant import as_amount, as_date, as_string
-from gridledger.operators.documents import frame_files, split_json_documents
+from gridledger.operators.documents import frame_files, split_documents
 from gridledger.operators.fetch_log import page_fetch_outcomes, plan_page_offsets
 from gridledger.operators.selection import page_slice
 from gridledger.schemas import FETCH_ATTEMPT_SCHEMA, FETCH_REQUEST_SCHEMA, STAGE_SCHEMA
@@ -61,12 +62,22 @@ def test_document_shapes(spark):
                    "stage/e.json": ("object", 1)}
 
 
-def test_split_documents():
-    assert split_json_documents('{"a":"}{"} [1] 2') == ['{"a":"}{"}', "[1]", "2"]
-    with pytest.raises(ValueError):
-        split_json_documents("   ")
-    with pytest.raises(ValueError):
-        split_json_documents('{"a":1} nope')
+def test_split_documents(spark):
+    whole = '{"a":"}{\\" [1] 2", "b": [1, {"c": null}, "x"]}'
+    texts = {'{"a":"}{"} [1] 2': ['{"a":"}{"}', "[1]", "2"], f"{whole}\n{whole}{whole}": [whole] * 3, whole: [whole],
+             '"a b" "c"true\r\n-1.5e3': ['"a b"', '"c"', "true", "-1.5e3"]}
+    long = json.dumps({"data": [{"text": "} {" * 200_000, "n": i} for i in range(3)], "list": [0] * 300_000})
+    texts[f"{long} {long}"] = [long, long]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", split_documents(F.col("t")).alias("d"))
+    assert {r.t: r.d for r in rows.collect()} == texts
+
+
+@pytest.mark.parametrize("text", ["   ", '{"a":1} nope', '{"a":1} {"b":[1 2]}', '{"a":1 "b":2}', '[{"a":1} {"a":2}]',
+                                  '{"a":1} {"a', '{"a":1}\x1e{"a":'])
+def test_text_with_anything_but_documents_fails(spark, text):
+    stage = spark.createDataFrame([("stage/a.json", dt.datetime(2024, 1, 1), text)], STAGE_SCHEMA)
+    with pytest.raises(Exception, match="not one JSON document"):
+        frame_files(stage).select(F.size("documents")).collect()
 
 
 def test_file_names(spark):
