@@ -44,12 +44,14 @@ def digest(*values: Column | str) -> Column:
                     F.xxhash64(F.lit(1), *cols, *marks).alias("b"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = 500_000, width: Column | None = None) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it has at most ``max_rows``.
 
-    A larger one is left to a shuffled join.
+    ``width`` says as how many narrow rows a row with an array counts.  A larger
+    table is left to a shuffled join.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    rows = df.count() if width is None else df.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(df) if rows <= max_rows else df
 
 
 def seeded_sample(rows: DataFrame, order: Column, size: int, total: int) -> DataFrame:

@@ -74,7 +74,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         *[F.when(own == n, _grams(F.col("words"), n)) for n in short])).alias("mark")).distinct(), "benchmark-marks")
     spans = stored(items.select("item", F.explode(F.coalesce(
         *[F.when(own == n, _spans(F.col("words"), [n])) for n in lengths])).alias("s"))
-        .select("item", "s.span").distinct(), "benchmark-spans")
+        .select("item", "s.span").groupBy("span").agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .select("span", digest("items").alias("owners"), "items"), "benchmark-spans")
 
     docs = docs.drop(*RESULT)
     body = digest("text")
@@ -87,19 +88,23 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = stored(
         texts.select("body", F.explode(let(_words(F.col("text")), lambda w: _spans(w, lengths))).alias("s"))
         .select("body", "s.start", "s.end", "s.span")
-        .join(broadcast_if_small(spans.select("span").distinct()), "span", "left_semi"), "benchmark-hits")
+        .join(broadcast_if_small(spans.select("span", "owners")), "span"), "benchmark-hits")
     covered = hits.groupBy("body").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs")).select(
         "body", F.aggregate(
             "runs", F.struct(F.lit(0).alias("to"), F.lit(0).alias("n")),
             lambda s, r: F.struct(F.greatest(s["to"], r["end"]).alias("to"),
                                   (s["n"] + F.greatest(r["end"] - F.greatest(r["start"], s["to"]), F.lit(0))).alias("n")),
             lambda s: s["n"]).cast("long").alias("n_hit"))
-    named = (hits.select("body", "span").distinct().join(spans, "span").groupBy("body")
-             .agg(F.sort_array(F.collect_set("item")).alias("items")))
-    found = stored(covered.join(named, "body"), "benchmark-found")
+    # Spans of one passage belong to the same items, and many texts hold the same passages:
+    # item lists are merged once for each combination that occurs.
+    met = stored(hits.groupBy("body").agg(F.sort_array(F.collect_set("owners")).alias("met")), "benchmark-met")
+    named = (met.select("met").distinct().select("met", F.explode("met").alias("owners"))
+             .join(spans.select("owners", "items").dropDuplicates(["owners"]), "owners").groupBy("met")
+             .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
+    found = stored(covered.join(met, "body").join(named, "met").drop("met"), "benchmark-found")
     return (docs.select(F.struct("*").alias("row"), body.alias("body"),
                         F.size(_words(F.col("text"))).cast("long").alias("n_words"))
-            .join(broadcast_if_small(found, 50_000), "body", "left")
+            .join(broadcast_if_small(found, width=F.size("items") + 10), "body", "left")
             .select("row.*", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
                     F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"),
