@@ -1,8 +1,9 @@
 """Keep documents whose character and word histograms look like a language.
 
-Two histograms describe a text: characters by class, and the most common
-function words among all words.  A language's reference is the sum of the
-histograms of all documents marked with it.  A document is compared with every
+Two histograms describe a text: characters by class, and the most common words
+of a language among all words.  Languages are learned from the documents marked
+with one in ``lang``: the ``COMMON`` words that occur most often in them, and the
+sum of their histograms as the language's reference.  A document is compared with every
 reference by Jensen-Shannon distance (base 2, from 0 to 1) and judged by the
 nearest one.  Short texts stray further from any reference by chance, so texts
 under ``FULL_WORDS`` words get wider limits.  The limits lie above the
@@ -10,26 +11,25 @@ distances of nearly all labelled good prose.
 
 Before that, a text fails outright if it has fewer than 50 words, or if more
 than half of its words lie in three-word windows that occur twice or more.
-Null and empty texts have no words.  A corpus without any marked language has
+Null and empty texts have no words and distance 1.  A corpus without any marked language has
 no reference, and then only the outright rules apply.  Columns named like the
 result's are replaced; others pass through.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridledger.llm.common import GAP, let, stored
 from gridledger.session import table_path
 
-#: Frequent function words by language.
-FUNCTION_WORDS = {
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf", "für", "ist"],
-    "en": ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "as", "was", "with", "on"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un", "por", "con"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "dans"],
-}
+#: How many of its most frequent words describe a language.
+COMMON = 14
+#: Sentence marks that are no part of a word.
+MARKS = ".,;:?!"
 #: What each character class leaves out; all other characters form one more class.
 CLASSES = {
     "small": r"[^a-z]+", "capital": r"[^A-Z]+", "beyond_ascii": r"[\x00-\x7F]+", "digit": r"[^0-9]+",
@@ -40,7 +40,6 @@ FULL_WORDS = 100
 #: Largest distances (classes, words) of texts under and from FULL_WORDS words.
 SHORT_LIMITS = (0.28, 0.31)
 LIMITS = (0.23, 0.24)
-VOCABULARY = sorted({w for words in FUNCTION_WORDS.values() for w in words})
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -68,24 +67,51 @@ def _repeated(words: Column) -> Column:
     return let(F.coalesce(F.length(F.bin(F.size(words))), F.lit(0)), count)
 
 
-def _word_counts(words: Column) -> Column:
-    """How often each word of the vocabulary occurs, ignoring case and sentence marks."""
-    plain = F.transform(words, lambda w: F.btrim(F.lower(w), F.lit(".,;:?!")))
-    common = F.filter(plain, lambda w: w.isin(VOCABULARY))
+def _plain(word: Column) -> Column:
+    """A word without case and sentence marks."""
+    return F.btrim(F.lower(word), F.lit(MARKS))
+
+
+def common_words(docs: DataFrame) -> dict[str, list[str]]:
+    """The ``COMMON`` most frequent words of each language that documents are marked with.
+
+    A word has a letter.  All marked texts are counted; ``COMMON`` rows a language reach the driver.
+    """
+    spelled = (docs.where(F.col("lang").isNotNull()).select("lang", F.explode(F.split("text", GAP)).alias("spelled"))
+               .groupBy("lang", "spelled").agg(F.count(F.lit(1)).alias("n")))
+    counted = spelled.groupBy("lang", _plain(F.col("spelled")).alias("word")).agg(F.sum("n").alias("n"))
+    counted = counted.where(F.col("word").rlike(r"\p{L}"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    found: dict[str, list[str]] = {}
+    for row in counted.withColumn("place", place).where(F.col("place") <= COMMON).orderBy("lang", "place").collect():
+        found.setdefault(row["lang"], []).append(row["word"])
+    return found
+
+
+def vocabulary(common: dict[str, list[str]]) -> list[str]:
+    """The common words of all languages, in the order of ``by_word``."""
+    return sorted({w for words in common.values() for w in words})
+
+
+def _word_counts(words: Column, wanted: list[str]) -> Column:
+    """How often each wanted word occurs, ignoring case and sentence marks."""
+    if not wanted:
+        return F.array().cast("array<bigint>")
+    common = F.filter(F.transform(words, _plain), lambda w: w.isin(wanted))
     padded = F.concat(F.lit(" "), F.array_join(common, "  "), F.lit(" "))
     return let(padded, lambda text: F.array(*[
         F.floor((F.length(text) - F.length(F.replace(text, F.lit(f" {w} "), F.lit("")))) / (len(w) + 2))
-        for w in VOCABULARY]))
+        for w in wanted]))
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, common: dict[str, list[str]]) -> DataFrame:
     """Add the counts that the rules and histograms need."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     words = F.filter(F.split(text, GAP), lambda w: w != "")
     counted = let(words, lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), _repeated(w).alias("n_repeat_words"),
-        _word_counts(w).alias("by_word")))
+        _word_counts(w, vocabulary(common)).alias("by_word")))
     classes = [F.length(F.regexp_replace(text, rest, "")).cast("long") for rest in CLASSES.values()]
     return (docs.withColumns({
         "_counted": counted, "_classes": F.array(*classes), "_length": F.length(text).cast("long"),
@@ -104,38 +130,42 @@ def _total(values: Column) -> Column:
 
 
 def _distance(counts: Column, reference: list[float]) -> Column:
-    """Jensen-Shannon distance between counts and a reference distribution."""
-    def part(p: Column, q: Column) -> Column:
-        return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(F.lit(0.0))
+    """Jensen-Shannon distance between counts and a reference distribution.
+
+    With ``h(x) = x log2 x``, the divergence is 1 plus half the sum of ``h(p) + h(q) - h(p + q)``.
+    """
+    def h(x: Column) -> Column:
+        return F.when(x > 0, x * F.log2(x)).otherwise(F.lit(0.0))
 
-    whole = F.greatest(_total(counts), F.lit(1))
-    terms = F.zip_with(counts, F.array(*[F.lit(float(q)) for q in reference]),
-                       lambda n, q: part(n / whole, q) + part(q, n / whole))
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda s, x: s + x) / 2, F.lit(0.0)))
+    own = sum(q * math.log2(q) for q in reference if q > 0)
+    shares = let(counts, lambda c: let(F.greatest(_total(c), F.lit(1)), lambda n: F.transform(c, lambda x: x / n)))
+    terms = F.zip_with(shares, F.array(*[F.lit(float(q)) for q in reference]), lambda p, q: h(p) - h(p + q))
+    divergence = 1 + (F.aggregate(terms, F.lit(0.0), lambda s, x: s + x) + own) / 2
+    return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
-def references(measured: DataFrame) -> dict[str, tuple[list[float], dict[str, float]]]:
-    """By language: shares of the character classes, and of each function word among all words.
+def references(measured: DataFrame, common: dict[str, list[str]]) -> dict[str, tuple[list[float], dict[str, float]]]:
+    """By language: shares of the character classes, and of each common word among all words.
 
-    One row per language of ``FUNCTION_WORDS`` reaches the driver.
+    One row a language reaches the driver.
     """
+    wanted = vocabulary(common)
     sums = [F.sum(F.get("by_class", F.lit(i))).alias(f"c{i}") for i in range(len(CLASSES) + 1)]
-    sums += [F.sum(F.get("by_word", F.lit(i))).alias(f"w{i}") for i in range(len(VOCABULARY))]
+    sums += [F.sum(F.get("by_word", F.lit(i))).alias(f"w{i}") for i in range(len(wanted))]
     found = {}
-    for row in (measured.where(F.col("lang").isin(list(FUNCTION_WORDS))).groupBy("lang")
-                .agg(F.sum("n_words").alias("n"), *sums).collect()):
+    for row in measured.where(F.col("lang").isin(list(common))).groupBy("lang").agg(F.sum("n_words").alias("n"), *sums).collect():
         classes = [row[f"c{i}"] for i in range(len(CLASSES) + 1)]
         if row["n"]:
             found[row["lang"]] = ([c / sum(classes) for c in classes],
-                                  {w: row[f"w{VOCABULARY.index(w)}"] / row["n"] for w in FUNCTION_WORDS[row["lang"]]})
+                                  {w: row[f"w{wanted.index(w)}"] / row["n"] for w in common[row["lang"]]})
     return found
 
 
-def judge(measured: DataFrame) -> DataFrame:
+def judge(measured: DataFrame, common: dict[str, list[str]]) -> DataFrame:
     """Add ``class_distance``, ``word_distance`` (to the nearest language), ``base_failed`` and ``kept``."""
-    distances = []
-    for classes, words in references(measured).values():
-        own = F.array(*[F.get("by_word", F.lit(VOCABULARY.index(w))) for w in words])
+    distances, wanted = [], vocabulary(common)
+    for classes, words in references(measured, common).values():
+        own = F.array(*[F.get("by_word", F.lit(wanted.index(w))) for w in words])
         counts = F.concat(own, F.array(F.greatest(F.col("n_words") - _total(own), F.lit(0))))
         distances.append(F.struct(
             _distance(counts, [*words.values(), max(0.0, 1 - sum(words.values()))]).alias("word"),
@@ -155,5 +185,6 @@ def judge(measured: DataFrame) -> DataFrame:
 def divergence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and the verdict for every document."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "lang", "text")
-    measured = stored(measure(docs).drop("text"), "text-measures")
-    return judge(measured).select("doc_id", *MEASURES, "base_failed", "kept", "class_distance", "word_distance")
+    common = common_words(docs)
+    measured = stored(measure(docs, common).drop("text"), "text-measures")
+    return judge(measured, common).select("doc_id", *MEASURES, "base_failed", "kept", "class_distance", "word_distance")
