@@ -30,12 +30,12 @@ from gridledger.session import table_path
 COMMON = 14
 #: Sentence marks that are no part of a word.
 MARKS = ".,;:?!"
-#: What each character class leaves out; all other characters form one more class.
+#: Character classes, the frequent ones first; all other characters form one more class.
 CLASSES = {
-    "small": r"[^a-z]+", "capital": r"[^A-Z]+", "beyond_ascii": r"[\x00-\x7F]+", "digit": r"[^0-9]+",
-    "space": r"[^\x20\x09-\x0D]+", "sentence": r"[^.,;:?'\"()-]+",
+    "small": r"[a-z]+", "space": r"[\x20\x09-\x0D]+", "capital": r"[A-Z]+", "beyond_ascii": r"[^\x00-\x7F]+",
+    "digit": r"[0-9]+", "sentence": r"[.,;:?'\"()-]+",
 }
-SYMBOLS = r"[^#*$%&|<>]+"
+SYMBOLS = r"[#*$%&|<>]+"
 FULL_WORDS = 100
 #: Largest distances (classes, words) of texts under and from FULL_WORDS words.
 SHORT_LIMITS = (0.28, 0.31)
@@ -56,11 +56,11 @@ def _repeated(words: Column) -> Column:
         in_order = F.sort_array(F.slice(keys, 1, F.greatest(F.size(words) - 2, F.lit(0))))
 
         def same(a: Column, b: Column) -> Column:
-            return F.coalesce(F.call_function("shiftrightunsigned", a.bitwiseXOR(b), bits) == 0, F.lit(False))
+            return F.call_function("shiftrightunsigned", a.bitwiseXOR(b), bits) == 0
 
         low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-        places = let(in_order, lambda k: F.filter(F.transform(k, lambda x, i: F.when(
-            same(x, F.get(k, i - 1)) | same(x, F.get(k, i + 1)), x.bitwiseAND(low))), lambda p: p.isNotNull()))
+        found = let(in_order, lambda k: F.filter(k, lambda x, i: same(x, F.get(k, i + 1)) | same(x, F.get(k, i - 1))))
+        places = F.transform(found, lambda x: x.bitwiseAND(low))
         start = F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("n"))
         return F.aggregate(F.sort_array(places), start, lambda s, p: F.struct(
             p.alias("last"), (s["n"] + F.least(p - s["last"], F.lit(3))).alias("n")), lambda s: s["n"])
@@ -98,10 +98,21 @@ def _word_counts(words: Column, wanted: list[str]) -> Column:
     if not wanted:
         return F.array().cast("array<bigint>")
     common = F.filter(F.transform(words, _plain), lambda w: w.isin(wanted))
-    padded = F.concat(F.lit(" "), F.array_join(common, "  "), F.lit(" "))
-    return let(padded, lambda text: F.array(*[
-        F.floor((F.length(text) - F.length(F.replace(text, F.lit(f" {w} "), F.lit("")))) / (len(w) + 2))
-        for w in wanted]))
+    return let(common, lambda c: F.array(*[(F.size(c) - F.size(F.array_remove(c, w))).cast("long") for w in wanted]))
+
+
+def _class_counts(text: Column) -> Column:
+    """Characters of each class, of none, and symbols.
+
+    Each class is counted in what the earlier ones leave, which soon is a small part of the text.
+    """
+    def count(left: Column, classes: list[str]) -> Column:
+        if not classes:
+            symbols = F.length(left) - F.length(F.regexp_replace(left, SYMBOLS, ""))
+            return F.array(F.length(left), symbols).cast("array<bigint>")
+        return let(F.regexp_replace(left, classes[0], ""), lambda rest: F.concat(
+            F.array((F.length(left) - F.length(rest)).cast("long")), count(rest, classes[1:])))
+    return count(text, list(CLASSES.values()))
 
 
 def measure(docs: DataFrame, common: dict[str, list[str]]) -> DataFrame:
@@ -112,16 +123,14 @@ def measure(docs: DataFrame, common: dict[str, list[str]]) -> DataFrame:
     counted = let(words, lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), _repeated(w).alias("n_repeat_words"),
         _word_counts(w, vocabulary(common)).alias("by_word")))
-    classes = [F.length(F.regexp_replace(text, rest, "")).cast("long") for rest in CLASSES.values()]
     return (docs.withColumns({
-        "_counted": counted, "_classes": F.array(*classes), "_length": F.length(text).cast("long"),
-        "n_symbols": F.length(F.regexp_replace(text, SYMBOLS, "")).cast("long"),
+        "_counted": counted, "_classes": _class_counts(text), "_length": F.length(text).cast("long"),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")})
         .withColumns({
             "n_words": F.col("_counted.n_words"), "n_repeat_words": F.col("_counted.n_repeat_words"),
             "by_word": F.col("_counted.by_word"),
             "word_chars": F.col("_length") - F.get("_classes", F.lit(list(CLASSES).index("space"))),
-            "by_class": F.concat("_classes", F.array(F.col("_length") - _total(F.col("_classes"))))})
+            "by_class": F.slice("_classes", 1, len(CLASSES) + 1), "n_symbols": F.get("_classes", F.lit(len(CLASSES) + 1))})
         .drop("_counted", "_classes", "_length"))
 
 
