@@ -47,13 +47,14 @@ def duplicate_extractions(records: DataFrame) -> DataFrame:
 
 
 def latest_values(records: DataFrame, group_by: list[str] | None = None) -> DataFrame:
-    """The winning record per natural key (or per ``group_by``), taken whole.
+    """The winning record per natural key (or per ``group_by``, which holds that key), taken whole.
 
-    ``max_by`` over the winner order is a plain aggregate with a map-side
-    partial step, so a key repeated across many files never gathers its
-    copies in one place."""
+    Whole records can't be aggregated without sorting them.  They are dealt out by
+    key first, so that a task sorts its share of the keys and not all that its
+    part of the stage holds.
+    """
     group_by = group_by or SERIES_DAY_KEY
-    rows = keyed(records).where(F.col("run_ts").isNotNull())
+    rows = keyed(records).where(F.col("run_ts").isNotNull()).repartition(*SERIES_DAY_KEY)
     payload = [c for c in UPSERT_STATE_COLUMNS if c not in group_by]
     best = rows.groupBy(*group_by).agg(F.max_by(
         F.struct(*payload), F.struct(*WINNER_ORDER)).alias("_w"))
