@@ -1,7 +1,10 @@
 """What a task holds in memory, and how often the stage is parsed, follow from the plans."""
 import pytest
+from pyspark.sql import functions as F
 
 from gridledger.operators.extractions import latest_values
+from gridledger.operators.facts import flatten_records, project_facts
+from gridledger.functions.variant import parse_document
 from gridledger.plans import jobs
 
 
@@ -21,3 +24,10 @@ def test_whole_records_are_sorted_after_they_are_dealt_out_by_key(spark, small_d
         before_the_shuffle = plan(df).split("Exchange hashpartitioning(period")[-1]
         assert "Generate" in before_the_shuffle
         assert "Sort" not in before_the_shuffle and "Aggregate" not in before_the_shuffle
+
+
+def test_elements_that_are_no_records_keep_their_rows(spark):
+    text = '{"response": {"data": [null, 3, {"value": 2.5, "respondent": {"a": 1}, "fueltype": 7.50, "timezone": true}]}}'
+    docs = spark.createDataFrame([(text,)], "j string").select(parse_document(F.col("j")).alias("doc"))
+    got = [tuple(r) for r in project_facts(flatten_records(docs)).collect()]
+    assert got == [(None,) * 9, (None,) * 9, (None, "7.5", None, '{"a":1}', None, "true", None, 3, None)]
