@@ -230,7 +230,7 @@ def consume_new_rows(spark: SparkSession, t: PipelineTables) -> RunStats:
 
     def append(batch: DataFrame, epoch_id: int) -> None:
         tag = batch_tag(spark, checkpoint, epoch_id)
-        facts = raw_to_facts(balance(batch))
+        facts = raw_to_facts(balance(batch, "file_name"))
         append_batch(facts, t.facts, tag, {"month": month_of(F.col("period"))})
         stats.batches += 1
         stats.tags.append(tag)
