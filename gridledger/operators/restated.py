@@ -22,7 +22,9 @@ _SUMS = ["amount", "amounts", "plain", "plains", "series_days", "records"]
 
 def series_days(records: DataFrame) -> DataFrame:
     """State of each series-day; records without a full key or a run are left out."""
-    return keyed(records).where(F.col("run_ts").isNotNull()).groupBy(*SERIES_DAY_KEY).agg(
+    # Dealt out by key first, the records are sorted once for the latest value, in shares.
+    rows = keyed(records).where(F.col("run_ts").isNotNull()).repartition(*SERIES_DAY_KEY)
+    return rows.groupBy(*SERIES_DAY_KEY).agg(
         F.max(F.struct("run_ts", "page", "amount_generated")).alias("latest"),
         F.coalesce(F.sum("amount_generated"), F.lit(0)).alias("plain"),
         F.count("amount_generated").alias("plains"), F.count("*").alias("records"))

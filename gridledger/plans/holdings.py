@@ -42,8 +42,11 @@ def monthly_total_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unified_daily_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One clean daily table: each series-day once, with one name per code."""
-    return unified_days(_records(spark, tables_dir), inputs.facts(spark, tables_dir))
+    """One clean daily table: each series-day once, with one name per code.
+
+    Values and names each need all records, so these are parsed once and kept as a table.
+    """
+    return unified_days(_written(spark, _records(spark, tables_dir), "records"), inputs.facts(spark, tables_dir))
 
 
 def reconcile_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

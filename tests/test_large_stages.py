@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from gridledger.operators.extractions import latest_values
 from gridledger.operators.facts import flatten_records, project_facts
 from gridledger.functions.variant import parse_document
-from gridledger.plans import jobs
+from gridledger.plans import holdings, jobs
 
 
 @pytest.fixture
@@ -26,6 +26,10 @@ def test_whole_records_are_sorted_after_they_are_dealt_out_by_key(spark, small_d
         assert "Sort" not in before_the_shuffle and "Aggregate" not in before_the_shuffle
 
 
+def test_the_daily_table_reads_records_that_are_parsed_already(spark, small_dir, plan):
+    assert "Generate" not in plan(holdings.unified_daily_generation(spark, small_dir))
+
+
 def test_elements_that_are_no_records_keep_their_rows(spark):
     text = '{"response": {"data": [null, 3, {"value": 2.5, "respondent": {"a": 1}, "fueltype": 7.50, "timezone": true}]}}'
     docs = spark.createDataFrame([(text,)], "j string").select(parse_document(F.col("j")).alias("doc"))
