@@ -28,22 +28,18 @@ def keyed(records: DataFrame) -> DataFrame:
 def duplicate_extractions(records: DataFrame) -> DataFrame:
     """Series-days delivered by two or more files, and whether their values agree.
 
-    One grouping by (key, file, amount) feeds both the per-file counts and
-    the distinct amounts (the two branches share its shuffle), instead of
-    several distinct aggregates that would copy every record per aggregate.
+    The records are dealt out by key once.  All counts of a key are then made in
+    one place, so the stage is parsed and shuffled only once.  A key's sets hold
+    one entry for each file that delivers it at most.
     """
-    base = keyed(records).groupBy(*SERIES_DAY_KEY, "file_name", "amount_generated").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("run_ts").alias("_run"))
-    files = base.groupBy(*SERIES_DAY_KEY, "file_name").agg(
-        F.sum("_n").alias("_n"), F.max("_run").alias("_run")).groupBy(*SERIES_DAY_KEY).agg(
-        F.count(F.lit(1)).cast("int").alias("files"),
-        F.count_distinct("_run").cast("int").alias("runs"),
-        F.sum("_n").cast("int").alias("copies")).where(F.col("files") >= 2)
-    amounts = base.select(*SERIES_DAY_KEY, "amount_generated").distinct().groupBy(*SERIES_DAY_KEY).agg(
-        F.count("amount_generated").cast("int").alias("distinct_amounts"),
-        F.min("amount_generated").alias("min_amount"), F.max("amount_generated").alias("max_amount"))
-    return files.join(amounts, SERIES_DAY_KEY).select(
-        *SERIES_DAY_KEY, "files", "runs", "copies", "distinct_amounts", "min_amount", "max_amount")
+    rows = keyed(records).select(*SERIES_DAY_KEY, "file_name", "run_ts", "amount_generated").repartition(*SERIES_DAY_KEY)
+    return rows.groupBy(*SERIES_DAY_KEY).agg(
+        F.size(F.collect_set("file_name")).alias("files"),
+        F.size(F.collect_set("run_ts")).alias("runs"),
+        F.count(F.lit(1)).cast("int").alias("copies"),
+        F.size(F.collect_set("amount_generated")).alias("distinct_amounts"),
+        F.min("amount_generated").alias("min_amount"),
+        F.max("amount_generated").alias("max_amount")).where(F.col("files") >= 2)
 
 
 def latest_values(records: DataFrame, group_by: list[str] | None = None) -> DataFrame:

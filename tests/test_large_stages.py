@@ -26,6 +26,10 @@ def test_whole_records_are_sorted_after_they_are_dealt_out_by_key(spark, small_d
         assert "Sort" not in before_the_shuffle and "Aggregate" not in before_the_shuffle
 
 
+def test_the_duplicates_report_parses_the_stage_once(spark, small_dir, plan):
+    assert plan(jobs.duplicate_extraction_report(spark, small_dir)).count("Generate posexplode(try_variant_get") == 1
+
+
 def test_the_daily_table_reads_records_that_are_parsed_already(spark, small_dir, plan):
     assert "Generate" not in plan(holdings.unified_daily_generation(spark, small_dir))
 
