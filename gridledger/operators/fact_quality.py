@@ -52,6 +52,8 @@ WHERE f.amount_generated IS NOT NULL AND d.mad > 0 AND abs(f.amount_generated -
 """
 
 SERIES = ["respondent_code", "fuel_type_code", "timezone"]
+#: Fact rows that one task compares at most, about; their texts are held in memory.
+ROWS_PER_TASK = 2_000_000
 
 
 def name_variants(facts: DataFrame) -> DataFrame:
@@ -82,8 +84,13 @@ def timezone_double_reporting(facts: DataFrame) -> DataFrame:
 
 
 def repeated_fact_rows(facts: DataFrame) -> DataFrame:
-    """Distinct fact rows occurring at least twice, with their copy count."""
-    return (facts.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Distinct fact rows occurring at least twice, with their copy count.
+
+    Nearly all rows are distinct, so counting before the shuffle would only fill
+    memory.  The rows are dealt out to as many tasks as their number needs.
+    """
+    tasks = max(facts.sparkSession.sparkContext.defaultParallelism, facts.count() // ROWS_PER_TASK + 1)
+    return (facts.repartition(tasks, *FACT_COLUMNS).groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 

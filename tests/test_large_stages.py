@@ -1,11 +1,16 @@
 """What a task holds in memory, and how often the stage is parsed, follow from the plans."""
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from gridledger.operators import fact_quality
 from gridledger.operators.extractions import latest_values
+from gridledger.operators.fact_quality import repeated_fact_rows
 from gridledger.operators.facts import flatten_records, project_facts
 from gridledger.functions.variant import parse_document
 from gridledger.plans import holdings, jobs
+from gridledger.schemas import FACT_SCHEMA
 
 
 @pytest.fixture
@@ -34,6 +39,15 @@ def test_the_daily_table_reads_records_that_are_parsed_already(spark, small_dir,
     assert "Generate" not in plan(holdings.unified_daily_generation(spark, small_dir))
 
 
+def test_repeated_rows_are_counted_in_tasks_of_bounded_size(spark, monkeypatch, plan):
+    monkeypatch.setattr(fact_quality, "ROWS_PER_TASK", 2)
+    day = dt.date(2024, 1, 1)
+    rows = [(day, "NG", "Gas", f"X{i // 3}", None, "E", "E", i // 3, "MWh") for i in range(100)]
+    found = repeated_fact_rows(spark.createDataFrame(rows, FACT_SCHEMA))
+    assert ", 51), REPARTITION_BY_NUM" in plan(found)
+    assert {r.respondent_code: r.copies for r in found.collect()} == {f"X{i}": 3 for i in range(33)}
+
+
 def test_elements_that_are_no_records_keep_their_rows(spark):
     text = '{"response": {"data": [null, 3, {"value": 2.5, "respondent": {"a": 1}, "fueltype": 7.50, "timezone": true}]}}'
     docs = spark.createDataFrame([(text,)], "j string").select(parse_document(F.col("j")).alias("doc"))
