@@ -10,7 +10,8 @@ from gridledger.operators.fact_quality import repeated_fact_rows
 from gridledger.operators.facts import flatten_records, project_facts
 from gridledger.functions.variant import parse_document
 from gridledger.plans import holdings, jobs
-from gridledger.schemas import FACT_SCHEMA
+from gridledger.plans.extract import recorded_answers
+from gridledger.schemas import FACT_SCHEMA, FEED_RESPONSE_SCHEMA
 
 
 @pytest.fixture
@@ -53,3 +54,10 @@ def test_elements_that_are_no_records_keep_their_rows(spark):
     docs = spark.createDataFrame([(text,)], "j string").select(parse_document(F.col("j")).alias("doc"))
     got = [tuple(r) for r in project_facts(flatten_records(docs)).collect()]
     assert got == [(None,) * 9, (None,) * 9, (None, "7.5", None, '{"a":1}', None, "true", None, 3, None)]
+
+
+def test_answers_are_parsed_where_they_are_read(spark):
+    responses = spark.createDataFrame([], FEED_RESPONSE_SCHEMA)
+    plan = recorded_answers(responses)._jdf.queryExecution().optimizedPlan().toString()
+    above, join, below = plan.partition("Join")
+    assert join and "body" in below and "body" not in above
