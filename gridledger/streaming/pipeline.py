@@ -162,13 +162,13 @@ def new_stage_rows(spark: SparkSession, files: DataFrame, t: PipelineTables,
     index partitions of the days its names carry.  A replay leaves the batch's
     own id out of the index and passes the names it has ``written`` instead.
 
-    All this is decided on names.  The files' texts are then filtered where they
+    All this is decided on names, which are listed once and kept.  The files' texts are then filtered where they
     are read; only with over ``MAX_BROADCAST_NAMES`` new files do they move for it.
     """
     named = files.select("path", "modified_at", stage_name(F.col("path")).alias("file_name"))
     first = Window.partitionBy("file_name").orderBy("modified_at", "path")
     named = named.groupBy(*named.columns).agg(F.count("*").alias("copies")) \
-        .withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n")
+        .withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n").persist()
     batch_names = named.select("file_name")
     days = [r[0] for r in batch_names.select(_name_day(F.col("file_name"))).distinct().collect()]
     index = read_batches(spark, f"{t.raw}/{NAME_INDEX}", NAME_INDEX_SCHEMA,
@@ -230,7 +230,8 @@ def consume_new_rows(spark: SparkSession, t: PipelineTables) -> RunStats:
 
     def append(batch: DataFrame, epoch_id: int) -> None:
         tag = batch_tag(spark, checkpoint, epoch_id)
-        facts = raw_to_facts(balance(batch, "file_name"))
+        # History and new batches come in files of very unlike sizes.
+        facts = raw_to_facts(balance(batch, "file_name", per_core=4))
         append_batch(facts, t.facts, tag, {"month": month_of(F.col("period"))})
         stats.batches += 1
         stats.tags.append(tag)

@@ -12,6 +12,8 @@ from gridledger.functions.variant import parse_document
 from gridledger.plans import holdings, jobs
 from gridledger.plans.extract import recorded_answers
 from gridledger.schemas import FACT_SCHEMA, FEED_RESPONSE_SCHEMA
+from gridledger.sources.stage import balance, stream_stage_folder
+from gridledger.streaming.common import LISTING_TASKS, RunStats, run_to_end
 
 
 @pytest.fixture
@@ -61,3 +63,20 @@ def test_answers_are_parsed_where_they_are_read(spark):
     plan = recorded_answers(responses)._jdf.queryExecution().optimizedPlan().toString()
     above, join, below = plan.partition("Join")
     assert join and "body" in below and "body" not in above
+
+
+def test_each_core_gets_several_shares_of_unlike_files(spark):
+    cores = spark.sparkContext.defaultParallelism
+    files = spark.range(100).selectExpr("cast(id as string) as path").repartition(cores + 1)
+    assert balance(files).rdd.getNumPartitions() == cores + 1
+    assert balance(files, per_core=4).rdd.getNumPartitions() == 4 * cores
+
+
+def test_few_tasks_look_up_the_files_of_a_batch(spark, tmp_path):
+    (tmp_path / "stage").mkdir()
+    (tmp_path / "stage" / "a.json").write_text("{}")
+    before, seen = spark.conf.get(LISTING_TASKS), []
+    writer = stream_stage_folder(spark, str(tmp_path / "stage")).writeStream.foreachBatch(
+        lambda batch, epoch: seen.append(int(spark.conf.get(LISTING_TASKS)))).option("checkpointLocation", str(tmp_path / "checkpoint"))
+    run_to_end(writer, RunStats())
+    assert seen == [4 * spark.sparkContext.defaultParallelism] and spark.conf.get(LISTING_TASKS) == before
